@@ -87,3 +87,42 @@ class CongestionModel:
     @cached_property
     def grid(self) -> DataFrame:
         return scoring.score_grid(self.ports, self.grid_start, self.as_of)
+
+
+# Models already stored in this process, by (session, inputs, run time).
+_STORED: dict[tuple, CongestionModel] = {}
+
+
+def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """Identity of the source files: path, size and modification time of each table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in ("vessel_events", "ports"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        st = fs.getFileStatus(path)
+        parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(parts)
+
+
+def models_for(spark: SparkSession, source_dir: str, as_of: datetime = config.DEFAULT_AS_OF,
+               rebuild: bool = False) -> CongestionModel:
+    """Models of a source folder at a run time.
+
+    Stored models are reused while the source files are unchanged, the way
+    dashboard reads use the tables the last refresh wrote; `rebuild` always
+    builds and stores them anew.
+    """
+    configure(spark)
+    key = (id(spark), _fingerprint(spark, source_dir), tfn.as_utc(as_of))
+    if not rebuild and key in _STORED:
+        return _STORED[key]
+    model = CongestionModel.from_source(spark, source_dir, as_of)
+    _STORED[key] = model
+    return model
+
+
+def forget_stored_models() -> None:
+    """Drop the in-process registry, so the next job builds its models anew."""
+    _STORED.clear()

@@ -218,3 +218,334 @@ FROM scores sc JOIN ports p ON p.port_code = sc.port_code
 WHERE sc.score_hour >= {A} - INTERVAL 7 DAY
 GROUP BY p.port_name
 ORDER BY avg_score_7d DESC, p.port_name""")
+
+CURRENT_SCORES = _with(SCORES_CTE, f"""
+SELECT port_code, congestion_score, congestion_level FROM scores WHERE score_hour = {H}
+ORDER BY congestion_score DESC, port_code""")
+
+CURRENT_UTILISATION = _with(SCORES_CTE, f"""
+SELECT sc.port_code, p.port_name, sc.berth_utilisation_pct
+FROM scores sc JOIN ports p ON p.port_code = sc.port_code WHERE sc.score_hour = {H}
+ORDER BY sc.berth_utilisation_pct DESC NULLS FIRST, sc.port_code""")
+
+_SO_FAR = f"(epoch_us({A}) - epoch_us(arrived_at))"
+_EXP_US = "(CAST(expected_duration_hrs * 10 AS BIGINT) * 360000000)"
+
+
+def _tenths_to_decimal(q: str, precision: int = 12) -> str:
+    return f"CAST(CAST({q} AS DECIMAL(38,0)) * 0.1 AS DECIMAL({precision},1))"
+
+
+VESSELS_IN_PORT = _with(STAYS_CTE, f"""
+SELECT arrival_event_id, port_code, vessel_name, berth_id, cargo_type,
+       {_tenths_to_decimal(_round_half_away(_SO_FAR, "360000000"))} AS hours_in_port,
+       expected_duration_hrs,
+       {_tenths_to_decimal(_round_half_away(f"({_SO_FAR} - {_EXP_US})", "360000000"))} AS delay_hrs
+FROM stays WHERE departed_at IS NULL
+ORDER BY arrived_at, arrival_event_id LIMIT 20""")
+
+AVG_SCORE_TODAY = _with(SCORES_CTE, f"""
+SELECT CASE WHEN count(*) > 0 THEN CAST(CAST({_round_half_away("sum(CAST(congestion_score * 100 AS BIGINT))", "10 * count(*)")}
+       AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,1)) END AS avg_congestion_score
+FROM scores WHERE score_hour >= {TODAY}""")
+
+MOVEMENTS_TODAY = _with(RAW_CTE, f"""
+SELECT count(*) AS total_movements FROM raw WHERE event_timestamp >= {TODAY}""")
+
+AVG_DELAY_TODAY = _with(STAYS_CTE, f"""
+SELECT CASE WHEN count(*) > 0 THEN {_hundredths_to_decimal(_round_half_away("sum(CAST(delay_hrs * 100 AS BIGINT))", "count(*)"))} END
+       AS avg_delay_hrs
+FROM stays WHERE arrived_at >= {TODAY} AND departed_at IS NOT NULL AND is_delayed""")
+
+DELAY_RATE_TODAY = _with(STAYS_CTE, f"""
+SELECT CASE WHEN count(*) > 0 THEN
+       CAST(CAST({_round_half_away("1000 * count(*) FILTER (WHERE is_delayed)", "count(*)")} AS DECIMAL(38,0)) * 0.1 AS DECIMAL(4,1))
+       END AS delay_rate_pct
+FROM stays WHERE arrived_at >= {TODAY} AND departed_at IS NOT NULL""")
+
+SCORE_TREND_24H = _with(SCORES_CTE, f"""
+SELECT score_hour AS time, port_code AS metric, congestion_score AS value
+FROM scores WHERE score_hour >= {A} - INTERVAL 24 HOUR ORDER BY time, metric""")
+
+HOURLY_TRAFFIC_TODAY = _with(RAW_CTE, f"""
+SELECT lpad(CAST(hour(event_timestamp) AS VARCHAR), 2, '0') || ':00' AS hour_of_day,
+       count(*) FILTER (WHERE event_type = 'ARRIVAL') AS arrivals,
+       count(*) FILTER (WHERE event_type = 'DEPARTURE') AS departures
+FROM raw WHERE event_timestamp >= {TODAY} GROUP BY 1 ORDER BY 1""")
+
+WORST_DELAYS_7D = _with(STAYS_CTE, f"""
+SELECT arrival_event_id, vessel_name, port_code, cargo_type,
+       CAST(round(actual_duration_hrs, 1) AS DECIMAL(12,1)) AS actual_hrs,
+       expected_duration_hrs AS expected_hrs,
+       CAST(round(delay_hrs, 1) AS DECIMAL(12,1)) AS delay_hrs,
+       CAST(arrived_at AS DATE) AS arrival_date
+FROM stays WHERE arrived_at >= {A} - INTERVAL 7 DAY AND is_delayed AND departed_at IS NOT NULL
+ORDER BY stays.delay_hrs DESC, arrival_event_id LIMIT 15""")
+
+EVENT_FEED = _with(RAW_CTE, """
+SELECT event_id, ingested_at, event_timestamp, port_code, vessel_name, event_type, cargo_type, berth_id,
+       gross_tonnage, expected_duration_hrs
+FROM raw ORDER BY event_timestamp DESC NULLS FIRST, event_id DESC, ingested_at DESC LIMIT 50""")
+
+PORT_CODES = """
+SELECT DISTINCT port_code FROM ports WHERE port_code IS NOT NULL ORDER BY port_code"""
+
+TREND_SUMMARY = _with(SCORES_CTE, f"""
+SELECT port_code AS metric, avg(CAST(congestion_score AS DOUBLE)) AS mean_value, max(congestion_score) AS max_value
+FROM scores WHERE score_hour >= {A} - INTERVAL 24 HOUR GROUP BY 1 ORDER BY 1""")
+
+UNRESOLVED_ALERTS = """
+SELECT count(*) FILTER (WHERE notified = false) AS unresolved_alerts FROM alert_log"""
+
+
+def _band(value: str, steps: list[tuple[int, str]], base: str = "green") -> str:
+    branches = " ".join(f"WHEN {value} >= {b} THEN '{c}'" for b, c in reversed(steps))
+    return f"CASE WHEN {value} IS NULL THEN NULL {branches} ELSE '{base}' END"
+
+
+STATUS_BANDS = _with(SCORES_CTE + f""",
+today AS (
+    SELECT CASE WHEN count(*) > 0 THEN CAST(CAST({_round_half_away("sum(CAST(congestion_score * 100 AS BIGINT))", "10 * count(*)")}
+           AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,1)) END AS v
+    FROM scores WHERE score_hour >= {TODAY}
+),
+rate AS (
+    SELECT CASE WHEN count(*) > 0 THEN
+           CAST(CAST({_round_half_away("1000 * count(*) FILTER (WHERE is_delayed)", "count(*)")} AS DECIMAL(38,0)) * 0.1 AS DECIMAL(4,1))
+           END AS v
+    FROM stays WHERE arrived_at >= {TODAY} AND departed_at IS NOT NULL
+),
+vals AS (
+    SELECT 'score' AS panel, port_code AS item, CAST(congestion_score AS DOUBLE) AS value FROM scores WHERE score_hour = {H}
+    UNION ALL
+    SELECT 'utilisation', sc.port_code, CAST(berth_utilisation_pct AS DOUBLE)
+    FROM scores sc JOIN ports p ON p.port_code = sc.port_code WHERE score_hour = {H}
+    UNION ALL
+    SELECT 'alerts', NULL, CAST(count(*) FILTER (WHERE notified = false) AS DOUBLE) FROM alert_log
+    UNION ALL
+    SELECT 'avg_score', NULL, CAST(v AS DOUBLE) FROM today
+    UNION ALL
+    SELECT 'delay_rate', NULL, CAST(v AS DOUBLE) FROM rate
+)""", f"""
+SELECT panel, item, value,
+       CASE panel
+         WHEN 'score' THEN {_band("value", [(40, "yellow"), (60, "orange"), (80, "red")])}
+         WHEN 'utilisation' THEN {_band("value", [(70, "yellow"), (90, "red")])}
+         WHEN 'alerts' THEN {_band("value", [(1, "red")])}
+         WHEN 'avg_score' THEN {_band("value", [(40, "yellow"), (70, "red")])}
+         ELSE {_band("value", [(30, "yellow"), (60, "red")])}
+       END AS band
+FROM vals""")
+
+DUPLICATE_EVENT_IDS = _with(RAW_CTE, """
+SELECT event_id, count(*) AS copies FROM raw WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1""")
+
+UNKNOWN_PORT_EVENTS = _with(RAW_CTE, """
+SELECT r.event_id, r.ingested_at, r.port_code FROM raw r
+WHERE r.port_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ports p WHERE p.port_code = r.port_code)""")
+
+UNACCEPTED_VALUES = _with(RAW_CTE, """
+SELECT event_id, ingested_at, 'event_type' AS column_name, event_type AS value FROM raw
+WHERE event_type IS NOT NULL AND event_type NOT IN ('ARRIVAL', 'DEPARTURE')
+UNION ALL
+SELECT event_id, ingested_at, 'cargo_type', cargo_type FROM raw
+WHERE cargo_type IS NOT NULL AND cargo_type NOT IN ('CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL')""")
+
+SCORE_RANGE_VIOLATIONS = _with(SCORES_CTE, """
+SELECT port_code, score_hour, congestion_score, avg_wait_hours FROM scores
+WHERE congestion_score < 0 OR congestion_score > 100""")
+
+NON_POSITIVE_STAYS = _with(STAYS_CTE, """
+SELECT arrival_event_id, imo_number, port_code, arrived_at, departed_at, actual_duration_hrs FROM stays
+WHERE departed_at IS NOT NULL AND actual_duration_hrs <= 0""")
+
+_GATE_REASONS = [
+    ("null_vessel_name", "vessel_name IS NULL"),
+    ("null_imo_number", "imo_number IS NULL"),
+    ("null_port_code", "port_code IS NULL"),
+    ("null_berth_id", "berth_id IS NULL"),
+    ("null_event_timestamp", "event_timestamp IS NULL"),
+    ("bad_event_type", "event_type IS NULL OR event_type NOT IN ('ARRIVAL', 'DEPARTURE')"),
+    ("bad_cargo_type", "cargo_type IS NULL OR cargo_type NOT IN "
+                       "('CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL')"),
+    ("bad_gross_tonnage", "gross_tonnage IS NULL OR gross_tonnage <= 0"),
+    ("bad_draft_meters", "draft_meters IS NULL OR draft_meters <= 0"),
+    ("bad_expected_duration_hrs", "expected_duration_hrs IS NULL OR expected_duration_hrs <= 0"),
+]
+
+QUALITY_GATE_REJECTS = _with(RAW_CTE, f"""
+SELECT event_id, ingested_at, source,
+       list_filter([{", ".join(f"CASE WHEN {c} THEN '{n}' END" for n, c in _GATE_REASONS)}], lambda x: x IS NOT NULL) AS reasons
+FROM raw WHERE NOT coalesce(({_GATE}), false)""")
+
+_LENGTHS = [("vessel_name", 120), ("imo_number", 20), ("port_code", 5), ("event_type", 15),
+            ("cargo_type", 20), ("shipping_line", 80), ("source", 20)]
+_NOT_NULL = ["event_id", "vessel_name", "imo_number", "port_code", "berth_id", "event_type", "cargo_type",
+             "gross_tonnage", "draft_meters", "expected_duration_hrs", "event_timestamp", "source", "ingested_at"]
+
+CONSTRAINT_VIOLATIONS = _with(RAW_CTE + """,
+dup AS (SELECT event_id FROM raw WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)""", "\nUNION ALL\n".join(
+    [f"SELECT event_id, ingested_at, 'not_null:{c}' AS rule FROM raw WHERE {c} IS NULL" for c in _NOT_NULL]
+    + ["SELECT event_id, ingested_at, 'accepted:event_type' FROM raw "
+       "WHERE event_type IS NOT NULL AND event_type NOT IN ('ARRIVAL', 'DEPARTURE')",
+       "SELECT event_id, ingested_at, 'accepted:cargo_type' FROM raw WHERE cargo_type IS NOT NULL AND cargo_type "
+       "NOT IN ('CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL')"]
+    + [f"SELECT event_id, ingested_at, 'positive:{c}' FROM raw WHERE {c} <= 0"
+       for c in ("gross_tonnage", "draft_meters", "expected_duration_hrs")]
+    + [f"SELECT event_id, ingested_at, 'length:{c}' FROM raw WHERE length({c}) > {n}" for c, n in _LENGTHS]
+    + ["SELECT event_id, ingested_at, 'unique:event_id' FROM raw WHERE event_id IN (SELECT event_id FROM dup)",
+       "SELECT event_id, ingested_at, 'foreign_key:port_code' FROM raw r WHERE port_code IS NOT NULL "
+       "AND NOT EXISTS (SELECT 1 FROM ports p WHERE p.port_code = r.port_code)"]))
+
+_CHECK_ROWS = [
+    ("unique:raw.event_id", "SELECT count(*) FROM (SELECT event_id FROM raw WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+    ("unique:ports.port_code", "SELECT count(*) FROM (SELECT port_code FROM ports WHERE port_code IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+    ("unique:staged.event_id", "SELECT count(*) FROM (SELECT event_id FROM staged WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+    ("unique:stays.turnaround_id", "SELECT count(*) FROM (SELECT turnaround_id FROM stays WHERE turnaround_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+    ("unique:scores.score_id", "SELECT count(*) FROM (SELECT score_id FROM scores WHERE score_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"),
+] + [(f"not_null:{t}.{c}", f"SELECT count(*) FROM {t} WHERE {c} IS NULL") for t, c in [
+    ("raw", "event_id"), ("raw", "port_code"), ("ports", "port_code"), ("staged", "event_id"),
+    ("staged", "port_code"), ("staged", "event_type"), ("staged", "cargo_type"), ("staged", "event_hour"),
+    ("staged", "is_peak_hour"), ("staged", "gross_tonnage"), ("staged", "expected_duration_hrs"),
+    ("stays", "turnaround_id"), ("stays", "port_code"), ("stays", "imo_number"), ("stays", "arrived_at"),
+    ("scores", "score_id"), ("scores", "port_code"), ("scores", "congestion_score")]
+] + [(f"accepted:{t}.{c}", f"SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals})") for t, c, vals in [
+    ("raw", "event_type", "'ARRIVAL', 'DEPARTURE'"),
+    ("raw", "cargo_type", "'CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL'"),
+    ("staged", "event_type", "'ARRIVAL', 'DEPARTURE'"),
+    ("staged", "cargo_type", "'CONTAINER', 'RORO', 'BULK', 'TANKER', 'PASSENGER', 'GENERAL'"),
+    ("scores", "congestion_level", "'LOW', 'MODERATE', 'HIGH', 'CRITICAL'")]
+] + [(f"relationships:{t}.port_code", f"SELECT count(*) FROM {t} x WHERE x.port_code IS NOT NULL "
+      "AND NOT EXISTS (SELECT 1 FROM ports p WHERE p.port_code = x.port_code)") for t in ("raw", "staged", "stays")
+] + [
+    ("positive_turnaround:stays.actual_duration_hrs",
+     "SELECT count(*) FROM stays WHERE departed_at IS NOT NULL AND actual_duration_hrs <= 0"),
+    ("score_range:scores.congestion_score",
+     "SELECT count(*) FROM scores WHERE congestion_score < 0 OR congestion_score > 100"),
+]
+
+RUN_DATA_CHECKS = _with(SCORES_CTE + ",\nsuite AS (\n" + "\nUNION ALL\n".join(
+    f"    SELECT '{name}' AS check_name, ({q}) AS failures" for name, q in _CHECK_ROWS) + "\n)", """
+SELECT check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM suite""")
+
+SCORE_DISTRIBUTION = _with(SCORES_CTE + """,
+buckets AS (
+    SELECT CASE WHEN congestion_score < 0 THEN 0 WHEN congestion_score >= 100 THEN 11
+                ELSE CAST(floor(congestion_score / 10) AS INTEGER) + 1 END AS b
+    FROM scores
+),
+counted AS (SELECT b, count(*) AS observations FROM buckets GROUP BY b)""", f"""
+SELECT CAST(10 * b - 10 AS INTEGER) AS bucket_start, CAST(10 * b AS INTEGER) AS bucket_end, observations,
+       CAST(CAST({_round_half_away("1000 * observations", "(SELECT sum(observations) FROM counted)")} AS DECIMAL(38,0)) * 0.1
+            AS DECIMAL(4,1)) AS share_pct
+FROM counted ORDER BY bucket_start""")
+
+HISTORY_CTE = SCORES_CTE + """,
+runs AS (
+    SELECT *, lag(congestion_score) OVER w AS prev_score, lag(congestion_level) OVER w AS prev_level,
+           lag(score_hour) OVER w AS prev_hour
+    FROM scores WINDOW w AS (PARTITION BY port_code ORDER BY score_hour)
+),
+opens AS (
+    SELECT * FROM runs
+    WHERE prev_hour IS NULL OR congestion_score IS DISTINCT FROM prev_score
+       OR congestion_level IS DISTINCT FROM prev_level
+),
+versions AS (
+    SELECT port_code, score_hour, congestion_score, congestion_level, berth_utilisation_pct, active_vessels,
+           computed_at, score_hour AS version_updated_at, score_hour AS valid_from,
+           lead(score_hour) OVER (PARTITION BY port_code ORDER BY score_hour) AS valid_to
+    FROM opens
+)"""
+
+SNAPSHOT_LEVEL_HISTORY = _with(HISTORY_CTE, f"""
+SELECT {_uuid("port_code || chr(31) || CAST(epoch_us(valid_from) AS VARCHAR)")} AS version_id, * FROM versions""")
+
+LEVEL_DWELL_HOURS = _with(HISTORY_CTE + f""",
+spans AS (
+    SELECT port_code, congestion_level,
+           epoch_us(least(coalesce(valid_to, {A}), {A})) - epoch_us(greatest(valid_from, {A} - INTERVAL 7 DAY)) AS us
+    FROM versions
+)""", f"""
+SELECT port_code, congestion_level, {_hundredths_to_decimal(_round_half_away("sum(us)", "36000000"))} AS hours,
+       count(*) AS versions
+FROM spans WHERE us > 0 GROUP BY 1, 2""")
+
+BREACHES_CTE = SCORES_CTE + f""",
+breaches AS (
+    SELECT sc.port_code, p.port_name, sc.congestion_score, sc.congestion_level, sc.berth_utilisation_pct,
+           sc.avg_wait_hours, sc.active_vessels, sc.berth_capacity,
+           'CONGESTION_' || sc.congestion_level AS alert_type
+    FROM scores sc JOIN ports p ON p.port_code = sc.port_code
+    WHERE sc.score_hour = {H} AND sc.congestion_score >= 75
+),
+fresh AS (
+    SELECT * FROM breaches b WHERE NOT EXISTS (
+        SELECT 1 FROM alert_log l WHERE l.port_code = b.port_code AND l.alert_type = b.alert_type
+          AND l.triggered_at >= {H})
+),
+messages AS (
+    SELECT *, CASE congestion_level WHEN 'LOW' THEN '\U0001F7E2' WHEN 'MODERATE' THEN '\U0001F7E1'
+                   WHEN 'HIGH' THEN '\U0001F7E0' WHEN 'CRITICAL' THEN '\U0001F534' ELSE '⚠️' END
+              || ' PORT CONGESTION ALERT — ' || port_name || ' (' || port_code || ')' || chr(10)
+              || 'Level: ' || congestion_level || ' | Score: ' || CAST(round_even(congestion_score, 1) AS VARCHAR) || '/100' || chr(10)
+              || 'Berth utilisation: ' || CAST(round_even(berth_utilisation_pct, 1) AS VARCHAR) || '% ('
+              || CAST(active_vessels AS VARCHAR) || '/' || CAST(berth_capacity AS VARCHAR) || ' berths)' || chr(10)
+              || 'Avg wait time: ' || CAST(round_even(avg_wait_hours, 1) AS VARCHAR) || ' hrs' || chr(10)
+              || 'Threshold: 75.0' AS message
+    FROM fresh
+)"""
+
+DETECT_BREACHES = _with(BREACHES_CTE, """
+SELECT port_code, port_name, congestion_score, congestion_level, berth_utilisation_pct, avg_wait_hours,
+       active_vessels, berth_capacity
+FROM breaches ORDER BY congestion_score DESC, port_code""")
+
+SUPPRESS_REPEAT_ALERTS = _with(BREACHES_CTE, """
+SELECT port_code, port_name, alert_type, congestion_score, congestion_level, berth_utilisation_pct,
+       avg_wait_hours, active_vessels, berth_capacity
+FROM fresh ORDER BY congestion_score DESC, port_code""")
+
+ALERT_MESSAGES = _with(BREACHES_CTE, "SELECT port_code, message FROM messages")
+
+ALERT_CHECK_RUN = _with(BREACHES_CTE, f"""
+SELECT {_uuid(f"port_code || chr(31) || alert_type || chr(31) || CAST(epoch_us({A}) AS VARCHAR)")} AS alert_id,
+       port_code, alert_type, congestion_score, CAST(75 AS DECIMAL(5,2)) AS threshold_value, message,
+       false AS notified, CAST(NULL AS TIMESTAMPTZ) AS notified_at, {A} AS triggered_at
+FROM messages""")
+
+ALERT_OUTBOX = """
+WITH pending AS (
+    SELECT l.*, p.port_name FROM alert_log l LEFT JOIN ports p ON p.port_code = l.port_code
+    WHERE l.notified = false
+)
+SELECT alert_id, 'webhook' AS channel, 1 AS priority, CAST(NULL AS VARCHAR) AS subject,
+       to_json({'text': message})::VARCHAR AS body FROM pending
+UNION ALL
+SELECT alert_id, 'email', 2, '[PORT ALERT] Congestion at ' || coalesce(port_name, port_code), message FROM pending"""
+
+MARK_ALERTS_NOTIFIED = f"""
+WITH delivered AS (
+    SELECT DISTINCT alert_id FROM delivery_receipts WHERE attempted_at <= {A} AND status = 'delivered'
+)
+SELECT l.alert_id, l.port_code, l.alert_type, l.congestion_score, l.threshold_value, l.message,
+       CASE WHEN l.notified = false AND d.alert_id IS NOT NULL THEN true ELSE l.notified END AS notified,
+       CASE WHEN l.notified = false AND d.alert_id IS NOT NULL THEN {A} ELSE l.notified_at END AS notified_at,
+       l.triggered_at
+FROM alert_log l LEFT JOIN delivered d ON d.alert_id = l.alert_id"""
+
+FULL_REFRESH_RUN = _with(SCORES_CTE, """
+SELECT 'staged_events' AS table_name, (SELECT count(*) FROM staged) AS rows
+UNION ALL SELECT 'stays', (SELECT count(*) FROM stays)
+UNION ALL SELECT 'scores', (SELECT count(*) FROM scores)""")
+
+LOAD_PORT_DIMENSION = """
+WITH bad AS (
+    SELECT count(*) AS n FROM ports
+    WHERE port_code IS NULL OR port_name IS NULL OR berth_count IS NULL OR berth_count <= 0
+       OR length(port_code) > 5 OR length(port_name) > 120 OR length(operator) > 120 OR length(region) > 80
+       OR port_code IN (SELECT port_code FROM ports GROUP BY 1 HAVING count(*) > 1)
+)
+SELECT port_code, port_name, region, berth_count, operator, latitude, longitude,
+       coalesce(is_active, true) AS is_active, updated_at
+FROM ports WHERE (SELECT n FROM bad) = 0"""

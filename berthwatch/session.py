@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,9 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
         if jdir.isDefined():
             path = jdir.get()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # In local mode every executor runs in this process, so a fresh local
+        # folder is shared by construction.
+        path = tempfile.mkdtemp(prefix="berthwatch-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return path.rstrip("/")
 
 

@@ -96,6 +96,29 @@ class Warehouse:
         df = self.spark.read.parquet(path)
         return conform(df, schema) if schema is not None else df
 
+    def append(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Add an increment to an append-only table and return the increment as stored."""
+        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/{version}"
+        (conform(df, schema) if schema is not None else df).write.mode("errorifexists").parquet(path)
+        out = self.spark.read.parquet(path)
+        return conform(out, schema) if schema is not None else out
+
+    def increments(self, name: str) -> list[str]:
+        fs, jdir = self._fs(f"{self.root}/{name}")
+        if not fs.exists(jdir):
+            return []
+        names = sorted(st.getPath().getName() for st in fs.listStatus(jdir) if st.isDirectory())
+        return [f"{self.root}/{name}/{v}" for v in names
+                if v.startswith("v-") and fs.exists(self._fs(f"{self.root}/{name}/{v}/_SUCCESS")[1])]
+
+    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
+        """Every stored increment of an append-only table."""
+        paths = self.increments(name)
+        if not paths:
+            return empty(self.spark, schema)
+        return conform(self.spark.read.schema(schema).parquet(*paths), schema)
+
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         if not self.exists(name):
             return empty(self.spark, schema)

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("vessel_events", "ports", "alert_log", "delivery_receipts")
@@ -44,10 +45,10 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return v.item()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     return v
 
 
