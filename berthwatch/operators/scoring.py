@@ -143,9 +143,16 @@ def arrival_baseline(counts: DataFrame, ports: DataFrame, as_of: datetime,
 
 
 def score_inputs(staged: DataFrame, stays: DataFrame, ports: DataFrame, as_of: datetime,
-                 days: int = config.BASELINE_DAYS) -> DataFrame:
-    """The grid with every input of the score, zero-filled, in exact integer units."""
+                 days: int = config.BASELINE_DAYS, first_hour: Column | None = None) -> DataFrame:
+    """The grid with every input of the score, zero-filled, in exact integer units.
+
+    `first_hour` limits the grid to hours from that one on (an incremental
+    refresh); occupancy still counts every earlier stay, because deltas
+    before the first grid hour are moved onto it.
+    """
     start = grid_start(staged)
+    if first_hour is not None:
+        start = F.greatest(start, first_hour)
     grid = score_grid(ports, start, as_of)
     active = active_vessels_per_hour(grid, stays, start, as_of)
     counts = hourly_event_counts(staged)

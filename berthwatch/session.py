@@ -32,7 +32,7 @@ def build_session(app_name: str = "berthwatch", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = {**ENGINE_CONF, "spark.ui.enabled": "false"}
+    conf = {**ENGINE_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
