@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config, schemas
@@ -43,7 +43,7 @@ def pair_visits(ranked: DataFrame) -> DataFrame:
     )
 
 
-def stay_metrics(pairs: DataFrame, as_of: datetime) -> DataFrame:
+def stay_metrics(pairs: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Actual hours, delay and delayed flag; all NULL on an open stay.
 
     Durations are exact microsecond differences, rounded half away from zero
@@ -59,10 +59,10 @@ def stay_metrics(pairs: DataFrame, as_of: datetime) -> DataFrame:
         "delay_hrs": F.when(closed, delay),
         "is_delayed": F.when(closed, micros > expected_micros),
         "turnaround_id": uuid_from("arrival_event_id"),
-        "computed_at": tfn.ts_lit(as_of),
+        "computed_at": as_of if isinstance(as_of, Column) else tfn.ts_lit(as_of),
     }).select(*schemas.STAYS.fieldNames())
 
 
-def build_stays(staged: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+def build_stays(staged: DataFrame, as_of: datetime | Column = config.DEFAULT_AS_OF) -> DataFrame:
     """One stay per staged arrival, as a full rebuild computes it."""
     return stay_metrics(pair_visits(visit_ranks(staged)), as_of)
