@@ -40,8 +40,16 @@ def hourly_event_counts(staged: DataFrame) -> DataFrame:
 
 
 def grid_start(staged: DataFrame) -> Column:
-    """First hour of the score grid: the earliest staged event, truncated (scalar)."""
-    return staged.select(tfn.utc_hour_floor(F.min("event_timestamp"))).scalar()
+    """First hour of the score grid: the earliest staged event, truncated.
+
+    Computed once, by one partial-then-final aggregate over a single column,
+    and used as a literal: the grid, the occupancy deltas and the drill-down
+    all clip to it, so a subquery would be re-run for each use.
+    """
+    first = staged.agg(F.unix_micros(F.min("event_timestamp")).alias("m")).first()["m"]
+    if first is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(first - first % tfn.MICROS_PER_HOUR))
 
 
 def score_grid(ports: DataFrame, start: Column, as_of: datetime) -> DataFrame:
