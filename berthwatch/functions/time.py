@@ -86,3 +86,19 @@ def peak_hour_flag(hour: Column, first: int = config.PEAK_FIRST_HOUR, last: int
 def local_now(as_of: datetime, tz: str = config.LOCAL_TZ) -> Column:
     """Wall-clock time of the run in the local zone, as a zone-less timestamp."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts_lit(as_of).cast("timestamp_ntz"))
+
+
+def prune_dates(df, first: datetime, last: datetime | None = None, column: str = "score_date"):
+    """Restrict a date-partitioned table to the partitions a time slice can touch.
+
+    A filter on the timestamp alone does not prune date partitions, so
+    time-sliced reads add the matching filter on the partition column when
+    the table carries it.  Rows are filtered on the timestamp as well, so
+    the result does not depend on this.
+    """
+    if column not in df.columns:
+        return df
+    cond = F.col(column) >= F.lit(as_utc(first).date())
+    if last is not None:
+        cond = cond & (F.col(column) <= F.lit(as_utc(last).date()))
+    return df.filter(cond)

@@ -17,7 +17,8 @@ from ..functions.levels import status_band
 
 
 def _at_hour(scores: DataFrame, as_of: datetime) -> DataFrame:
-    return scores.filter(F.col("score_hour") == tfn.ts_lit(tfn.hour_start(as_of)))
+    h = tfn.hour_start(as_of)
+    return tfn.prune_dates(scores, h, h).filter(F.col("score_hour") == tfn.ts_lit(h))
 
 
 def current_scores(scores: DataFrame, as_of: datetime) -> DataFrame:
@@ -56,7 +57,8 @@ def _exact_mean(hundredths_sum, count, places: int, precision: int):
 
 
 def avg_score_today(scores: DataFrame, as_of: datetime) -> DataFrame:
-    today = scores.filter(F.col("score_hour") >= tfn.ts_lit(tfn.day_start(as_of)))
+    today = tfn.prune_dates(scores, tfn.day_start(as_of)).filter(
+        F.col("score_hour") >= tfn.ts_lit(tfn.day_start(as_of)))
     agg = today.agg(F.sum(exact.unscaled(F.col("congestion_score"), 2)).alias("s"),
                     F.count(F.lit(1)).alias("n"))
     return agg.select(_exact_mean(F.col("s"), F.col("n"), 1, 5).alias("avg_congestion_score"))
@@ -87,8 +89,8 @@ def delay_rate_today(stays: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def score_trend_24h(scores: DataFrame, as_of: datetime) -> DataFrame:
-    since = tfn.ts_lit(tfn.as_utc(as_of) - timedelta(hours=24))
-    return (scores.filter(F.col("score_hour") >= since)
+    first = tfn.as_utc(as_of) - timedelta(hours=24)
+    return (tfn.prune_dates(scores, first).filter(F.col("score_hour") >= tfn.ts_lit(first))
             .select(F.col("score_hour").alias("time"), F.col("port_code").alias("metric"),
                     F.col("congestion_score").alias("value"))
             .orderBy("time", "metric"))
@@ -110,8 +112,8 @@ def most_congested_7d(scores: DataFrame, ports: DataFrame, as_of: datetime, days
     Scores are pre-aggregated per port before the join to names, so the join
     sees one row per port rather than one per port-hour.
     """
-    since = tfn.ts_lit(tfn.days_before(as_of, days))
-    per_port = (scores.filter(F.col("score_hour") >= since)
+    first = tfn.days_before(as_of, days)
+    per_port = (tfn.prune_dates(scores, first).filter(F.col("score_hour") >= tfn.ts_lit(first))
                 .groupBy("port_code")
                 .agg(F.sum(exact.unscaled(F.col("congestion_score"), 2)).alias("s"),
                      F.count(F.lit(1)).alias("n"), F.max("congestion_score").alias("peak")))

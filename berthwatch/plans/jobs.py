@@ -95,13 +95,13 @@ def score_components(spark: SparkSession, source_dir: str, as_of: datetime = AS_
 def current_scores(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every port's score and level in the current hour, highest first."""
     m = _model(spark, source_dir, as_of)
-    return dashboard.current_scores(m.scores, m.as_of)
+    return dashboard.current_scores(m.scores_by_date, m.as_of)
 
 
 def current_utilisation(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each port's berth utilisation in the current hour, highest first."""
     m = _model(spark, source_dir, as_of)
-    return dashboard.current_utilisation(m.scores, m.ports, m.as_of)
+    return dashboard.current_utilisation(m.scores_by_date, m.ports, m.as_of)
 
 
 def vessels_in_port(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -113,7 +113,7 @@ def vessels_in_port(spark: SparkSession, source_dir: str, as_of: datetime = AS_O
 def avg_score_today(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Mean score over today's port-hours."""
     m = _model(spark, source_dir, as_of)
-    return dashboard.avg_score_today(m.scores, m.as_of)
+    return dashboard.avg_score_today(m.scores_by_date, m.as_of)
 
 
 def movements_today(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -137,7 +137,7 @@ def delay_rate_today(spark: SparkSession, source_dir: str, as_of: datetime = AS_
 def score_trend_24h(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every port's hourly score over the last 24 hours."""
     m = _model(spark, source_dir, as_of)
-    return dashboard.score_trend_24h(m.scores, m.as_of)
+    return dashboard.score_trend_24h(m.scores_by_date, m.as_of)
 
 
 def hourly_traffic_today(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -149,7 +149,7 @@ def hourly_traffic_today(spark: SparkSession, source_dir: str, as_of: datetime =
 def most_congested_7d(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Mean and peak score per port name over the last seven days, highest mean first."""
     m = _model(spark, source_dir, as_of)
-    return dashboard.most_congested_7d(m.scores, m.ports, m.as_of)
+    return dashboard.most_congested_7d(m.scores_by_date, m.ports, m.as_of)
 
 
 def worst_delays_7d(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -173,7 +173,7 @@ def port_codes(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) ->
 def trend_summary(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Mean and maximum of each port's 24-hour score series."""
     m = _model(spark, source_dir, as_of)
-    return dashboard.trend_summary(dashboard.score_trend_24h(m.scores, m.as_of))
+    return dashboard.trend_summary(dashboard.score_trend_24h(m.scores_by_date, m.as_of))
 
 
 def unresolved_alerts(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -187,10 +187,10 @@ def status_bands(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF)
     m = _model(spark, source_dir, as_of)
     log = scan_table(spark, source_dir, "alert_log")
     return dashboard.status_bands(
-        dashboard.current_scores(m.scores, m.as_of),
-        dashboard.current_utilisation(m.scores, m.ports, m.as_of),
+        dashboard.current_scores(m.scores_by_date, m.as_of),
+        dashboard.current_utilisation(m.scores_by_date, m.ports, m.as_of),
         dashboard.unresolved_alerts(log),
-        dashboard.avg_score_today(m.scores, m.as_of),
+        dashboard.avg_score_today(m.scores_by_date, m.as_of),
         dashboard.delay_rate_today(m.stays, m.as_of))
 
 
@@ -198,17 +198,17 @@ def dashboard_panels(m: CongestionModel, alert_log: DataFrame) -> dict[str, Data
     """The thirteen dashboard panels over a model's stored tables."""
     a = m.as_of
     return {
-        "current_scores": dashboard.current_scores(m.scores, a),
+        "current_scores": dashboard.current_scores(m.scores_by_date, a),
         "unresolved_alerts": dashboard.unresolved_alerts(alert_log),
-        "current_utilisation": dashboard.current_utilisation(m.scores, m.ports, a),
+        "current_utilisation": dashboard.current_utilisation(m.scores_by_date, m.ports, a),
         "vessels_in_port": dashboard.vessels_in_port(m.stays, a),
-        "avg_score_today": dashboard.avg_score_today(m.scores, a),
+        "avg_score_today": dashboard.avg_score_today(m.scores_by_date, a),
         "movements_today": dashboard.movements_today(m.raw, a),
         "avg_delay_today": dashboard.avg_delay_today(m.stays, a),
         "delay_rate_today": dashboard.delay_rate_today(m.stays, a),
-        "score_trend_24h": dashboard.score_trend_24h(m.scores, a),
+        "score_trend_24h": dashboard.score_trend_24h(m.scores_by_date, a),
         "hourly_traffic_today": dashboard.hourly_traffic_today(m.raw, a),
-        "most_congested_7d": dashboard.most_congested_7d(m.scores, m.ports, a),
+        "most_congested_7d": dashboard.most_congested_7d(m.scores_by_date, m.ports, a),
         "worst_delays_7d": dashboard.worst_delays_7d(m.stays, a),
         "event_feed": dashboard.event_feed(m.raw, a),
     }
@@ -321,14 +321,14 @@ def detect_breaches(spark: SparkSession, source_dir: str, as_of: datetime = AS_O
                     threshold: float = config.ALERT_THRESHOLD) -> DataFrame:
     """Ports at or above the alert threshold in the current hour."""
     m = _model(spark, source_dir, as_of)
-    return alerts.detect_breaches(m.scores, m.ports, m.as_of, threshold)
+    return alerts.detect_breaches(m.scores_by_date, m.ports, m.as_of, threshold)
 
 
 def suppress_repeat_alerts(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF,
                            threshold: float = config.ALERT_THRESHOLD) -> DataFrame:
     """Breaches not yet alerted for their port and level in the current hour."""
     m = _model(spark, source_dir, as_of)
-    return alerts.suppress_repeats(alerts.detect_breaches(m.scores, m.ports, m.as_of, threshold),
+    return alerts.suppress_repeats(alerts.detect_breaches(m.scores_by_date, m.ports, m.as_of, threshold),
                                    _log(spark, source_dir), m.as_of)
 
 
@@ -344,7 +344,7 @@ def alert_check_run(spark: SparkSession, source_dir: str, as_of: datetime = AS_O
     """The hourly alert check, appending fresh alerts to the log; returns the appended rows."""
     m = _model(spark, source_dir, as_of)
     log = alert_store.AlertLog(m.warehouse, _log(spark, source_dir))
-    return alert_store.run_alert_check(log, m.scores, m.ports, m.as_of, threshold)
+    return alert_store.run_alert_check(log, m.scores_by_date, m.ports, m.as_of, threshold)
 
 
 def alert_outbox(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF,

@@ -80,6 +80,12 @@ class CongestionModel:
     def scores(self) -> DataFrame:
         return write_scores(self.warehouse, scoring.scores_from_inputs(self.score_inputs, self.as_of))
 
+    @cached_property
+    def scores_by_date(self) -> DataFrame:
+        """The stored scores with their date partition column, for pruned time-sliced reads."""
+        self.scores
+        return self.warehouse.read(SCORES, schemas.SCORES, keep=["score_date"])
+
     @cached_property
     def grid_start(self):
         return scoring.grid_start(self.staged)

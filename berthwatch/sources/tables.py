@@ -89,12 +89,15 @@ class Warehouse:
         writer.parquet(f"{self.root}/{name}/{version}")
         return self.read(name, schema)
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """The current version of a table, conformed to `schema` plus the `keep` columns."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has not been written below {self.root}")
         df = self.spark.read.parquet(path)
-        return conform(df, schema) if schema is not None else df
+        if schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
 
     def append(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Add an increment to an append-only table and return the increment as stored."""
