@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from .. import config, schemas
 from ..functions import time as tfn
-from ..operators import alerts, approx, constraints, dashboard, distribution, history, quality, scoring, staging, stays
+from ..operators import (alerts, approx, constraints, dashboard, distribution, history, monitoring, quality,
+                         scoring, staging, stays)
 from ..session import configure, new_run_dir
 from ..sources import ports as ports_dim
 from ..sources.tables import Warehouse, scan_table
@@ -376,3 +377,17 @@ def load_port_dimension(spark: SparkSession, source_dir: str, as_of: datetime =
     configure(spark)
     wh = Warehouse(spark, new_run_dir(spark, "dimension"))
     return ports_dim.load_ports(wh, scan_table(spark, source_dir, "ports"), tfn.as_utc(as_of))
+
+
+# ---------------------------------------------------------------- monitoring
+
+def late_arrival_profile(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per port: how many events loaded over an hour after they happened, and the worst lag."""
+    configure(spark)
+    return monitoring.late_arrival_profile(scan_table(spark, source_dir, "vessel_events"), tfn.as_utc(as_of))
+
+
+def delivery_channel_stats(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per delivery channel: attempts by outcome and the delivered share."""
+    configure(spark)
+    return monitoring.delivery_channel_stats(scan_table(spark, source_dir, "delivery_receipts"), tfn.as_utc(as_of))

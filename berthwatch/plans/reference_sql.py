@@ -549,3 +549,32 @@ WITH bad AS (
 SELECT port_code, port_name, region, berth_count, operator, latitude, longitude,
        coalesce(is_active, true) AS is_active, updated_at
 FROM ports WHERE (SELECT n FROM bad) = 0"""
+
+LATE_ARRIVAL_PROFILE = f"""
+WITH loaded AS (
+    SELECT port_code, epoch_us(ingested_at) - epoch_us(event_timestamp) AS lag
+    FROM vessel_events WHERE ingested_at <= {A} AND event_timestamp IS NOT NULL
+),
+per_port AS (
+    SELECT port_code, count(*) AS events, count(*) FILTER (WHERE lag > 3600000000) AS late_events,
+           max(lag) AS max_lag
+    FROM loaded GROUP BY port_code
+)
+SELECT port_code, events, late_events,
+       CAST(CAST({_round_half_away("1000 * late_events", "events")} AS DECIMAL(38,0)) * 0.1 AS DECIMAL(4,1)) AS late_share_pct,
+       {_hundredths_to_decimal(_round_half_away("max_lag", "36000000"))} AS max_lag_hours
+FROM per_port"""
+
+DELIVERY_CHANNEL_STATS = f"""
+WITH seen AS (SELECT * FROM delivery_receipts WHERE attempted_at <= {A}),
+agg AS (
+    SELECT channel, count(*) AS attempts,
+           count(*) FILTER (WHERE status = 'delivered') AS delivered,
+           count(*) FILTER (WHERE status = 'failed') AS failed,
+           count(*) FILTER (WHERE status = 'timeout') AS timed_out,
+           count(*) FILTER (WHERE status IS NULL) AS no_status,
+           count(DISTINCT alert_id) AS alerts
+    FROM seen GROUP BY channel
+)
+SELECT *, CAST(CAST({_round_half_away("1000 * delivered", "attempts")} AS DECIMAL(38,0)) * 0.1 AS DECIMAL(4,1)) AS delivered_pct
+FROM agg"""

@@ -127,3 +127,16 @@ def test_message_rounds_half_to_even(spark):
         "berth_utilisation_pct decimal(12,2), avg_wait_hours decimal(12,2), active_vessels int, berth_capacity short")
     lines = [r.message.split("\n")[1] for r in alerts.alert_messages(df).collect()]
     assert lines == ["Level: HIGH | Score: 75.2/100", "Level: HIGH | Score: 75.4/100"]
+
+
+def test_score_to_level_is_callable_from_sql(spark):
+    from berthwatch.functions.levels import register_functions
+    register_functions(spark)
+    got = [r[0] for r in spark.sql(
+        "SELECT score_to_level(CAST(s AS DECIMAL(12,2))) FROM VALUES (39.99), (40), (80), (NULL) AS t(s)").collect()]
+    assert got == ["LOW", "MODERATE", "CRITICAL", "LOW"]
+
+
+def test_local_now_is_manila_wall_clock(spark):
+    got = spark.range(1).select(tfn.local_now(dt.datetime(2024, 1, 10, 16, 0, tzinfo=UTC))).first()[0]
+    assert got == dt.datetime(2024, 1, 11, 0, 0)
