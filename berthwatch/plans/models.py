@@ -26,7 +26,11 @@ SCORES = "scores"
 
 
 def write_staged(wh: Warehouse, staged: DataFrame) -> DataFrame:
-    return wh.write(staged, STAGED, partition_by=["event_date"], schema=schemas.STAGED_EVENTS)
+    # Rebalancing on the partition column lets AQE gather each date into a few
+    # files of the advisory size, splitting a large date over several tasks,
+    # instead of every task writing a small file into every date.
+    return wh.write(staged.hint("rebalance", "event_date"), STAGED, partition_by=["event_date"],
+                    schema=schemas.STAGED_EVENTS)
 
 
 def write_stays(wh: Warehouse, stays_df: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def write_stays(wh: Warehouse, stays_df: DataFrame) -> DataFrame:
 
 
 def write_scores(wh: Warehouse, scores: DataFrame) -> DataFrame:
-    dated = scores.withColumn("score_date", tfn.utc_date(F.col("score_hour")))
+    dated = scores.withColumn("score_date", tfn.utc_date(F.col("score_hour"))).hint("rebalance", "score_date")
     return wh.write(dated, SCORES, partition_by=["score_date"], schema=schemas.SCORES)
 
 
