@@ -1,9 +1,11 @@
 """Streaming tumbling one-hour arrival and departure counts per port.
 
-Repeats are dropped by a watermarked de-duplication on event_id and counts
-are kept in a windowed aggregate with the same watermark, both checkpointed
-with the query.  Update mode re-emits each changed window with its current
-counts; the sink keeps the latest row per (port, window).
+The counts hang off the staging stream: each micro-batch's newly staged rows
+(the first passing copy of each event id, so repeats never count twice) are
+counted per port and UTC hour, and those per-batch counts are stored under
+the batch id, so a replayed batch replaces its own counts.  The table is the
+sum over batches.  Rows older than the allowed lateness behind the latest
+event time seen before the batch are set aside instead of counted.
 """
 
 from __future__ import annotations
@@ -11,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
-from ..operators import staging
+from .. import schemas
+from ..functions import time as tfn
 from .sinks import BatchFolders
-from .staging import read_event_stream
+from .staging import StagedSink
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("port_code", T.StringType()),
@@ -24,29 +26,36 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("departures", T.LongType()),
 ])
 
+MICROS_PER_DAY = 86_400_000_000
 
-def hourly_counts(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    gated = staging.quality_gate(stream).withWatermark("event_timestamp", lateness)
-    unique = gated.dropDuplicatesWithinWatermark(["event_id"])
-    return (unique.groupBy(F.window("event_timestamp", "1 hour"), "port_code")
-            .agg(F.count_if(F.col("event_type") == "ARRIVAL").alias("arrivals"),
-                 F.count_if(F.col("event_type") == "DEPARTURE").alias("departures"))
-            .select("port_code", F.col("window.start").alias("window_start"), "arrivals", "departures"))
 
+class CountsHook:
+    """after_write hook of a StagedSink that keeps per-batch hourly counts."""
 
-class CountsSink:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, staged_sink: StagedSink, root: str, lateness_days: int = 30):
+        self.spark = spark
+        self.staged_sink = staged_sink
+        self.lateness_days = lateness_days
         self.folders = BatchFolders(spark, root)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.folders.write(batch, batch_id)
+    def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
+        mark = self._event_time_mark(batch_id)
+        rows = new_rows
+        if mark is not None:
+            rows = rows.filter(F.unix_micros(F.col("event_timestamp")) >= F.lit(mark - self.lateness_days * MICROS_PER_DAY))
+        counts = (rows.groupBy("port_code", tfn.utc_hour_floor(F.col("event_timestamp")).alias("window_start"))
+                  .agg(F.count_if(F.col("event_type") == "ARRIVAL").alias("arrivals"),
+                       F.count_if(F.col("event_type") == "DEPARTURE").alias("departures")))
+        self.folders.write(counts, batch_id)
+
+    def _event_time_mark(self, batch_id: int):
+        """Latest event time staged by earlier batches, in microseconds (None before any)."""
+        earlier = self.staged_sink.folders.read(schemas.STAGED_EVENTS, with_batch=True)
+        return (earlier.filter(F.col("batch_id") < F.lit(batch_id))
+                .agg(F.unix_micros(F.max("event_timestamp")).alias("m")).first()["m"])
 
     def table(self) -> DataFrame:
-        return self.folders.read_latest(["port_code", "window_start"], COUNTS_SCHEMA)
-
-
-def start_counts(spark: SparkSession, source: str, sink: CountsSink, checkpoint: str,
-                 lateness: str = "30 days", max_files_per_trigger: int | None = None) -> StreamingQuery:
-    return (hourly_counts(read_event_stream(spark, source, max_files_per_trigger), lateness)
-            .writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+        rows = self.folders.read(COUNTS_SCHEMA)
+        return (rows.groupBy("port_code", "window_start")
+                .agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
+                .filter((F.col("arrivals") + F.col("departures")) > 0))
