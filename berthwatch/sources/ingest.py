@@ -65,10 +65,10 @@ def resolve_batches(batches: DataFrame, ports: DataFrame, batch_col: str = "wind
             F.min(F.when(F.col("status") == "accepted", F.col(batch_col))).alias("_first_accepted"),
             F.min(F.when(F.col("status") != "refused", F.col(batch_col))).alias("_first_open"))
         open_rows = marked.filter(F.col("status") == "open").join(per_id, "event_id")
-        verdict = open_rows.groupBy(batch_col).agg(
+        per_batch = open_rows.groupBy(batch_col).agg(
             F.max(F.coalesce(F.col("_first_accepted") < F.col(batch_col), F.lit(False))).alias("_blocked"),
             F.min(F.col("_first_open") == F.col(batch_col)).alias("_first_everywhere"))
-        decided = verdict.select(batch_col, F.when(F.col("_blocked"), F.lit("refused"))
+        decided = per_batch.select(batch_col, F.when(F.col("_blocked"), F.lit("refused"))
                                  .when(F.col("_first_everywhere"), F.lit("accepted")).alias("_new"))
         status = (status.join(decided, batch_col, "left")
                   .select(batch_col, F.coalesce(F.col("_new"), F.col("status")).alias("status"))
