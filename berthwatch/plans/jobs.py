@@ -277,9 +277,16 @@ def quality_gate_rejects(spark: SparkSession, source_dir: str, as_of: datetime =
 
 
 def constraint_violations(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every rule of the raw event table that writing the loaded rows would break."""
+    """Every rule of the raw event table that writing the loaded rows would break.
+
+    The loaded rows are checked as one write: they are stored in the raw
+    table only when nothing is broken, otherwise the write is refused whole.
+    """
     m = _model(spark, source_dir, as_of)
-    return constraints.raw_event_violations(m.loaded_raw, m.ports)
+    violations = m.warehouse.write(constraints.raw_event_violations(m.loaded_raw, m.ports), "raw_write_violations")
+    if violations.limit(1).count() == 0:
+        m.warehouse.append(m.loaded_raw, "raw_events", schemas.RAW_EVENTS)
+    return violations
 
 
 # ---------------------------------------------------------------- distribution, history, sketches

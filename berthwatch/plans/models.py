@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config, schemas
 from ..functions import time as tfn
@@ -88,7 +89,7 @@ class CongestionModel:
     def scores_by_date(self) -> DataFrame:
         """The stored scores with their date partition column, for pruned time-sliced reads."""
         self.scores
-        return self.warehouse.read(SCORES, schemas.SCORES, keep=["score_date"])
+        return self.warehouse.read(SCORES, schemas.SCORES, keep=[T.StructField("score_date", T.DateType())])
 
     @cached_property
     def grid_start(self):

@@ -87,25 +87,31 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{version}")
-        return self.read(name, schema)
+        return self.read(name, schema if schema is not None else out.schema)
+
+    def read(self, name: str, schema: T.StructType | None = None,
+             keep: Sequence[T.StructField] = ()) -> DataFrame:
+        """The current version of a table, read with `schema` plus the `keep` columns.
 
-    def read(self, name: str, schema: T.StructType | None = None, keep: Sequence[str] = ()) -> DataFrame:
-        """The current version of a table, conformed to `schema` plus the `keep` columns."""
+        With a schema the read needs no inference, so an empty table (a
+        version folder with no data files) reads as an empty DataFrame.
+        """
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has not been written below {self.root}")
-        df = self.spark.read.parquet(path)
         if schema is None:
-            return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
+            return self.spark.read.parquet(path)
+        full = T.StructType(list(schema.fields) + list(keep))
+        df = self.spark.read.schema(full).parquet(path)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in full.fields])
 
     def append(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Add an increment to an append-only table and return the increment as stored."""
         version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
-        (conform(df, schema) if schema is not None else df).write.mode("errorifexists").parquet(path)
-        out = self.spark.read.parquet(path)
-        return conform(out, schema) if schema is not None else out
+        out = conform(df, schema) if schema is not None else df
+        out.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(out.schema).parquet(path)
 
     def increments(self, name: str) -> list[str]:
         fs, jdir = self._fs(f"{self.root}/{name}")
