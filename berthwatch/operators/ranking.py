@@ -35,3 +35,30 @@ def group_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (local.join(offsets, part)
             .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def group_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                      value: str, out: str, next_col: str | None = None, next_of: str | None = None) -> DataFrame:
+    """Add `out`: the running sum of `value` within each group of `keys` by `order`.
+
+    Split like `group_row_number`: sums run within (group, bucket) and are
+    shifted by the totals of the group's earlier buckets.  With `next_col`,
+    also add the following row's `next_of` within the group (NULL on the
+    group's last row), taking it from the next non-empty bucket where needed.
+    """
+    keyed = df.withColumn("_bucket", bucket)
+    part = [*keys, "_bucket"]
+    local_w = Window.partitionBy(*part).orderBy(*order)
+    local = keyed.withColumn("_local", F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
+    if next_col is not None:
+        local = local.withColumn("_next_local", F.lead(next_of).over(local_w))
+    totals = keyed.groupBy(*part).agg(F.sum(value).alias("_total"), F.min(next_of or value).alias("_first"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
+    offsets = totals.select(
+        *part,
+        F.coalesce(F.sum("_total").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(by_bucket).alias("_next_bucket_first"))
+    joined = local.join(offsets, part).withColumn(out, F.col("_local") + F.col("_offset"))
+    if next_col is not None:
+        joined = joined.withColumn(next_col, F.coalesce(F.col("_next_local"), F.col("_next_bucket_first")))
+    return joined.drop("_bucket", "_local", "_offset", "_next_local", "_next_bucket_first")

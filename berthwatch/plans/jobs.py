@@ -398,3 +398,9 @@ def delivery_channel_stats(spark: SparkSession, source_dir: str, as_of: datetime
     """Per delivery channel: attempts by outcome and the delivered share."""
     configure(spark)
     return monitoring.delivery_channel_stats(scan_table(spark, source_dir, "delivery_receipts"), tfn.as_utc(as_of))
+
+
+def berth_overlaps(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Periods in which two or more stays occupy the same berth at once."""
+    m = _model(spark, source_dir, as_of)
+    return monitoring.berth_overlaps(m.stays, m.as_of)

@@ -578,3 +578,19 @@ agg AS (
 )
 SELECT *, CAST(CAST({_round_half_away("1000 * delivered", "attempts")} AS DECIMAL(38,0)) * 0.1 AS DECIMAL(4,1)) AS delivered_pct
 FROM agg"""
+
+BERTH_OVERLAPS = _with(STAYS_CTE + f""",
+held AS (SELECT * FROM stays WHERE coalesce(departed_at, {A}) > arrived_at),
+edges AS (
+    SELECT port_code, berth_id, arrived_at AS t, 1 AS d, arrival_event_id FROM held
+    UNION ALL
+    SELECT port_code, berth_id, coalesce(departed_at, {A}), -1, arrival_event_id FROM held
+),
+swept AS (
+    SELECT *, sum(d) OVER (PARTITION BY port_code, berth_id ORDER BY t, d, arrival_event_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vessels,
+           lead(t) OVER (PARTITION BY port_code, berth_id ORDER BY t, d, arrival_event_id) AS t_next
+    FROM edges
+)""", """
+SELECT port_code, berth_id, t AS overlap_start, t_next AS overlap_end, CAST(vessels AS INTEGER) AS vessels
+FROM swept WHERE vessels >= 2 AND t_next > t""")

@@ -140,3 +140,19 @@ def test_score_to_level_is_callable_from_sql(spark):
 def test_local_now_is_manila_wall_clock(spark):
     got = spark.range(1).select(tfn.local_now(dt.datetime(2024, 1, 10, 16, 0, tzinfo=UTC))).first()[0]
     assert got == dt.datetime(2024, 1, 11, 0, 0)
+
+
+def test_bucketed_running_sum_and_next_equal_plain_windows(spark):
+    df = spark.range(2000).select(
+        (F.col("id") % 3).alias("g"),
+        F.timestamp_micros((F.col("id") * 104729 % 977) * 514_285_714).alias("t"),
+        F.when(F.col("id") % 2 == 0, 1).otherwise(-1).alias("d"),
+        F.col("id").cast("string").alias("uid"))
+    got = ranking.group_running_sum(df, ["g"], ["t", "d", "uid"], tfn.utc_day_floor(F.col("t")), "d", "s",
+                                    next_col="t_next", next_of="t")
+    w = Window.partitionBy("g").orderBy("t", "d", "uid")
+    ref = df.select("uid", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s2"),
+                    F.lead("t").over(w).alias("n2"))
+    joined = got.join(ref, "uid")
+    assert joined.count() == 2000
+    assert joined.filter((F.col("s") != F.col("s2")) | ~F.col("t_next").eqNullSafe(F.col("n2"))).count() == 0
