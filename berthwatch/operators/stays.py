@@ -1,7 +1,7 @@
 """Stays: pair each vessel's arrivals and departures at a port.
 
 The n-th arrival of a vessel at a port pairs with its n-th departure, both
-numbered by (event_timestamp, event_id).  This is a rank equi-join, not an
+numbered by (event_timestamp, event_id).  This is a match on rank, not an
 as-of join: nothing requires the departure to come after the arrival, so a
 missing event shifts every later pair of that vessel and port.
 """
@@ -30,17 +30,23 @@ def visit_ranks(staged: DataFrame) -> DataFrame:
 
 
 def pair_visits(ranked: DataFrame) -> DataFrame:
-    """Left-join arrivals to departures on vessel, port and visit rank."""
-    arrivals = ranked.filter(F.col("event_type") == "ARRIVAL")
-    departures = ranked.filter(F.col("event_type") == "DEPARTURE").select(
-        *VISIT_KEYS, "visit_rank", F.col("event_timestamp").alias("departed_at"))
-    return arrivals.join(departures, [*VISIT_KEYS, "visit_rank"], "left").select(
-        F.col("event_id").alias("arrival_event_id"),
-        "imo_number", "vessel_name", "port_code", "berth_id", "cargo_type", "shipping_line",
-        "expected_duration_hrs",
-        F.col("event_timestamp").alias("arrived_at"),
-        "departed_at",
-    )
+    """Match the n-th arrival with the n-th departure of each vessel at each port.
+
+    Written as one aggregation on (vessel, port, visit rank) instead of a
+    join of arrivals to departures: each group holds at most one arrival and
+    one departure, so the ranked events are scanned and shuffled once and no
+    group can be large.  Departures without an arrival of their rank vanish.
+    """
+    is_arrival = F.col("event_type") == "ARRIVAL"
+    arrival = F.struct(
+        F.col("event_id").alias("arrival_event_id"), "vessel_name", "berth_id", "cargo_type", "shipping_line",
+        "expected_duration_hrs", F.col("event_timestamp").alias("arrived_at"))
+    grouped = ranked.groupBy(*VISIT_KEYS, "visit_rank").agg(
+        F.max(F.when(is_arrival, arrival)).alias("_a"),
+        F.max(F.when(F.col("event_type") == "DEPARTURE", F.col("event_timestamp"))).alias("departed_at"))
+    return grouped.filter(F.col("_a").isNotNull()).select(
+        "_a.arrival_event_id", "imo_number", "_a.vessel_name", "port_code", "_a.berth_id", "_a.cargo_type",
+        "_a.shipping_line", "_a.expected_duration_hrs", "_a.arrived_at", "departed_at")
 
 
 def stay_metrics(pairs: DataFrame, as_of: datetime | Column) -> DataFrame:
