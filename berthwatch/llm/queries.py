@@ -10,14 +10,20 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from .byte_bpe import decode_tokens, encode_texts
 from .language_id import identify, learn
+from .licenses import find_licenses
+from .nearest import nearest
 from .packing import pack, token_pieces
 from .secrets import find_secrets
+from .sharding import shard_rows
 from .simhash import near_duplicates
 from .substring_dedup import remove_repeats
+from .topk import highest_products
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
+SHARDS = 16
 
 
 def vocabulary(name: str) -> str:
@@ -48,6 +54,39 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level tokens of each document, with digests of the ids and of the text they decode to."""
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(table(spark, folder, "documents"), path)
+    digest = F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256)
+    decoded = decode_tokens(encoded, path, carry=(F.size("tokens").cast("long").alias("n_tokens"), digest.alias("ids_sha256")))
+    return decoded.select("doc_id", "carried.n_tokens", "carried.ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return nearest(table(spark, folder, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents, with their exact differences from the usual wording."""
+    return find_licenses(table(spark, folder, "documents"))
+
+
+def highest_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return highest_products(table(spark, folder, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of equal row counts that keep documents with equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    found = shard_rows(table(spark, folder, "documents"), F.sha2("text", 256), SHARDS, measures={
+        "size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(text)})
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys, digests and random strings of each document, with a digest of where they are."""
     found = find_secrets(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
