@@ -14,13 +14,13 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .resident import resident
 from .vocabulary import read_ranks, shared_file
 
 #: White space by Unicode's property of that name.
@@ -111,8 +111,12 @@ class Transducer:
         return out + [t for waiting, _, part in state.ways if not part for t in waiting]
 
 
-@lru_cache(maxsize=2)
 def text_encoder(data: bytes) -> Callable[[str], bytes]:
+    """The encoder that `build_text_encoder` makes, kept by this worker."""
+    return resident(("transducer", data), lambda: build_text_encoder(data))
+
+
+def build_text_encoder(data: bytes) -> Callable[[str], bytes]:
     """Encoder of whole texts to ids as 32-bit numbers; parts met before are looked up."""
     transducer = Transducer(read_ranks(data))
     known: dict[str, bytes] = {}

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .resident import resident
+
 UNKNOWN = "und"
 DIMENSIONS = 1_024
 #: Training texts used of each language, about; they are chosen by a hash of their text.
@@ -25,9 +27,12 @@ _GAP = 0
 _PASS_LETTERS = 1 << 21
 
 
-@lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Lower-case code point of each letter, and 0 for all else."""
+    return resident("letters", _build_letters)
+
+
+def _build_letters() -> np.ndarray:
     codes = np.zeros(0x110000, np.uint32)
     for code in range(0x110000):
         char = chr(code)
@@ -37,7 +42,7 @@ def _letters() -> np.ndarray:
     return codes
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=20_000)
 def letter_vector(code: int) -> np.ndarray:
     """The random vector of a letter; it depends on the letter alone."""
     return np.random.default_rng((_SEED, code)).integers(0, 2, DIMENSIONS).astype(np.int8) * 2 - 1

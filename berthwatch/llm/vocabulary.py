@@ -5,8 +5,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -14,10 +12,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from .resident import resident
+
 #: How texts are cut before a byte-level vocabulary is applied.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose tokens a worker remembers before it drops those not met lately.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 
 
 def shared_file(spark: SparkSession, path: str) -> Broadcast:
@@ -31,13 +31,18 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
-@lru_cache(maxsize=4)
 def byte_encoding(data: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(data), special_tokens={})
+    """The library's encoding for the bytes of a rank file."""
+    return resident(("bytes", data), lambda: tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(data), special_tokens={}))
 
 
-@lru_cache(maxsize=4)
 def word_encoder(data: bytes) -> Callable[[bytes], np.ndarray]:
+    """The encoder that `build_word_encoder` makes, kept by this worker."""
+    return resident(("words", data), lambda: build_word_encoder(data))
+
+
+def build_word_encoder(data: bytes) -> Callable[[bytes], np.ndarray]:
     """Encoder of whole texts for a vocabulary that drops white space.
 
     Such a vocabulary never joins what white space parts, so each distinct word
