@@ -29,9 +29,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+")
 #: States, neighbours and parts that a worker remembers before it builds them anew.
-REMEMBERED_STATES = 400_000
-REMEMBERED_NEIGHBOURS = 300_000
-REMEMBERED_PARTS = 350_000
+REMEMBERED_STATES = 200_000
+REMEMBERED_NEIGHBOURS = 200_000
+REMEMBERED_PARTS = 250_000
 
 #: Tokens not yet emitted, the last completed token, and the bytes of the next.
 Way = tuple[tuple[int, ...], bytes, bytes]
@@ -44,7 +44,7 @@ class State:
 
     def __init__(self, ways: tuple[Way, ...]):
         self.ways = ways
-        self.steps: dict[int, tuple[tuple[int, ...], State]] = {}
+        self.steps: dict[int, tuple[tuple[int, ...], State]] | None = None  # most states are never left
 
 
 class Transducer:
@@ -93,6 +93,8 @@ class Transducer:
         left = tuple((waiting[same:], last, part) for waiting, last, part in ways)
         if (following := self.states.get(left)) is None:
             following = self.states[left] = State(left)
+        if state.steps is None:
+            state.steps = {}
         state.steps[byte] = found = shortest[:same], following
         return found
 
@@ -105,7 +107,7 @@ class Transducer:
         out: list[int] = []
         state = self.start
         for byte in piece:
-            emitted, state = state.steps.get(byte) or self._step(state, byte)
+            emitted, state = state.steps and state.steps.get(byte) or self._step(state, byte)
             if emitted:
                 out += emitted
         return out + [t for waiting, _, part in state.ways if not part for t in waiting]
@@ -189,7 +191,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     data = shared_file(encoded.sparkSession, vocabulary)
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {i: t for t, i in read_ranks(data.value).items()}.__getitem__
+        token = resident(("tokens", data.value), lambda: {i: t for t, i in read_ranks(data.value).items()}).__getitem__
         for batch in batches:
             texts = []
             for ids in batch["tokens"]:

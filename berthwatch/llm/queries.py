@@ -18,6 +18,7 @@ from .packing import pack, token_pieces
 from .secrets import find_secrets
 from .sharding import shard_rows
 from .simhash import near_duplicates
+from .storage import stored
 from .substring_dedup import remove_repeats
 from .topk import highest_products
 
@@ -57,7 +58,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of byte-level tokens of each document, with digests of the ids and of the text they decode to."""
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(table(spark, folder, "documents"), path)
+    # Stored first, so that encoders and decoders never share an executor's memory.
+    encoded = stored(encode_texts(table(spark, folder, "documents"), path), "tokens")
     digest = F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256)
     decoded = decode_tokens(encoded, path, carry=(F.size("tokens").cast("long").alias("n_tokens"), digest.alias("ids_sha256")))
     return decoded.select("doc_id", "carried.n_tokens", "carried.ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
