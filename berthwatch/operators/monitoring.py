@@ -54,17 +54,18 @@ def berth_overlaps(stays: DataFrame, as_of: datetime) -> DataFrame:
     A stay holds its berth from arrival to departure, or to the run time
     while open; reversed stays hold it for no time.  Each stay becomes a +1
     at its arrival and a -1 at its end, and a sweep per (port, berth) keeps a
-    running count; departures sort before arrivals at the same instant, so
-    back-to-back stays do not overlap.  The sweep is split by day, so a berth
+    running count.  Changes at the same instant are summed first, so back-to-back
+    stays do not overlap and a swap of vessels does not end a period.  The sweep is split by day, so a berth
     with very many stays is not one task.  One row per maximal period of a
     constant count of two or more.
     """
     end = F.coalesce(F.col("departed_at"), tfn.ts_lit(as_of))
     held = stays.filter(end > F.col("arrived_at"))
     keys = ["port_code", "berth_id"]
-    edges = (held.select(*keys, F.col("arrived_at").alias("t"), F.lit(1).alias("d"), "arrival_event_id")
-             .unionByName(held.select(*keys, end.alias("t"), F.lit(-1).alias("d"), "arrival_event_id")))
-    swept = group_running_sum(edges, keys, ["t", "d", "arrival_event_id"], tfn.utc_day_floor(F.col("t")),
+    edges = (held.select(*keys, F.col("arrived_at").alias("t"), F.lit(1).alias("d"))
+             .unionByName(held.select(*keys, end.alias("t"), F.lit(-1).alias("d"))))
+    edges = edges.groupBy(*keys, "t").agg(F.sum("d").alias("d")).filter(F.col("d") != 0)
+    swept = group_running_sum(edges, keys, ["t"], tfn.utc_day_floor(F.col("t")),
                               "d", "vessels", next_col="t_next", next_of="t")
     return (swept.filter((F.col("vessels") >= 2) & (F.col("t_next") > F.col("t")))
             .select(*keys, F.col("t").alias("overlap_start"), F.col("t_next").alias("overlap_end"),

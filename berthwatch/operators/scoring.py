@@ -92,22 +92,19 @@ def active_vessels_per_hour(grid: DataFrame, stays: DataFrame, start: Column, as
                     F.sum("delta").over(running).cast("int").alias("active_vessels")))
 
 
-def stays_in_port_hour(grid_hours: DataFrame, stays: DataFrame, start: Column, as_of: datetime) -> DataFrame:
+def stays_in_port_hour(ports: DataFrame, stays: DataFrame, start: Column, as_of: datetime) -> DataFrame:
     """Which stays are active in each grid hour of their port.
 
-    Each stay is exploded over its own active hours, clipped to the grid, and
-    then equi-joined to the grid on (port, hour), so ports outside the grid
-    drop out without a range join.
+    Each stay is exploded over its own active hours, clipped to the hours of the
+    grid; stays at ports outside `ports` drop out before that.
     """
     end = tfn.ts_lit(tfn.hour_start(as_of))
-    bounds = active_hour_bounds(stays)
+    bounds = active_hour_bounds(stays.join(ports.select("port_code"), "port_code", "left_semi"))
     lo = F.greatest(F.col("first_hour"), start)
     hi = F.least(F.coalesce(F.col("last_hour"), end), end)
-    exploded = bounds.select(
+    return bounds.select(
         "arrival_event_id", "imo_number", "arrived_at", "departed_at", "port_code",
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi, one_hour()))).alias("score_hour"))
-    cells = grid_hours.select("port_code", "score_hour")
-    return exploded.join(cells, ["port_code", "score_hour"], "left_semi").select(
+        F.explode(F.when(lo <= hi, F.sequence(lo, hi, one_hour()))).alias("score_hour")).select(
         "arrival_event_id", "imo_number", "arrived_at", "departed_at", "port_code", "score_hour")
 
 
@@ -160,7 +157,7 @@ def score_inputs(staged: DataFrame, stays: DataFrame, ports: DataFrame, as_of: d
     """
     start = grid_start(staged)
     if first_hour is not None:
-        start = F.greatest(start, first_hour)
+        start = F.when(start.isNotNull(), F.greatest(start, first_hour))  # nothing staged: no grid
     grid = score_grid(ports, start, as_of)
     active = active_vessels_per_hour(grid, stays, start, as_of)
     counts = hourly_event_counts(staged)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from .. import config, schemas
 from ..functions import time as tfn
 from ..operators import quality
+from ..operators.stays import VISIT_KEYS
 from ..sources.tables import Warehouse
 from . import incremental
 from .alert_store import AlertLog, run_alert_check
@@ -25,6 +26,7 @@ from .models import SCORES, STAGED, STAYS, write_scores, write_staged, write_sta
 
 LATE = "late_events"
 CHECKS = "check_results"
+UNPAIRED = "unpaired_events"
 
 CYCLE_SCHEMA = T.StructType([
     T.StructField("events_staged", T.LongType()),
@@ -35,9 +37,18 @@ CYCLE_SCHEMA = T.StructType([
 
 
 def stage_step(wh: Warehouse, raw: DataFrame, as_of: datetime, cursor: str = "event_timestamp"):
-    """Incremental staging against the stored staged table; writes it and the late rows."""
-    run = incremental.incremental_staging(raw, wh.read_or_empty(STAGED, schemas.STAGED_EVENTS), as_of, cursor)
+    """Incremental staging against the stored staged table; writes it and the late rows.
+
+    Events whose vessel and port have yet to be paired anew are noted before
+    the staged table changes: the new ones, the stored ones that they replace,
+    and what a cycle that stopped half-way left behind.
+    """
+    stored = wh.read_or_empty(STAGED, schemas.STAGED_EVENTS)
+    run = incremental.incremental_staging(raw, stored, as_of, cursor)
     candidates = wh.write(run.candidates, "staged_candidates", schema=schemas.STAGED_EVENTS)
+    replaced = stored.join(candidates.select("event_id"), "event_id", "left_semi").select(*candidates.columns)
+    left = wh.read_or_empty(UNPAIRED, schemas.STAGED_EVENTS)
+    wh.write(left.unionByName(candidates).unionByName(replaced), UNPAIRED, schema=schemas.STAGED_EVENTS)
     late = wh.append(run.late.withColumn("found_at", tfn.ts_lit(as_of)), LATE)
     staged = write_staged(wh, run.staged)
     return staged, candidates, late
@@ -46,7 +57,11 @@ def stage_step(wh: Warehouse, raw: DataFrame, as_of: datetime, cursor: str = "ev
 def stays_step(wh: Warehouse, staged: DataFrame, new_events: DataFrame, as_of: datetime) -> DataFrame:
     """Re-pair the touched vessel-port pairs and write the stays table."""
     stored = wh.read_or_empty(STAYS, schemas.STAYS)
-    return write_stays(wh, incremental.incremental_stays(stored, staged, new_events, as_of))
+    unpaired = wh.read_or_empty(UNPAIRED, schemas.STAGED_EVENTS)
+    touched = new_events.select(*VISIT_KEYS).unionByName(unpaired.select(*VISIT_KEYS))
+    written = write_stays(wh, incremental.incremental_stays(stored, staged, touched, as_of))
+    wh.write(unpaired.limit(0), UNPAIRED, schema=schemas.STAGED_EVENTS)
+    return written
 
 
 def scores_step(wh: Warehouse, staged: DataFrame, stays_df: DataFrame, ports: DataFrame,

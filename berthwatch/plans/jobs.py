@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config, schemas
@@ -67,7 +67,7 @@ def active_vessels_per_hour(spark: SparkSession, source_dir: str, as_of: datetim
 def stays_in_port_hour(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stays active in each port-hour of the score grid."""
     m = _model(spark, source_dir, as_of)
-    return scoring.stays_in_port_hour(m.grid, m.stays, m.grid_start, m.as_of)
+    return scoring.stays_in_port_hour(m.ports, m.stays, m.grid_start, m.as_of)
 
 
 def hourly_wait_stats(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -225,7 +225,9 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: datetime = AS
     panels = dashboard_panels(m, scan_table(spark, source_dir, "alert_log"))
     out = None
     for name, df in panels.items():
-        rows = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row_json"))
+        position = F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("position")
+        whole = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+        rows = df.select(F.lit(name).alias("panel"), position, whole.alias("row_json"))
         out = rows if out is None else out.unionByName(rows)
     return out
 
@@ -283,7 +285,8 @@ def constraint_violations(spark: SparkSession, source_dir: str, as_of: datetime
     table only when nothing is broken, otherwise the write is refused whole.
     """
     m = _model(spark, source_dir, as_of)
-    violations = m.warehouse.write(constraints.raw_event_violations(m.loaded_raw, m.ports), "raw_write_violations")
+    violations = m.warehouse.write(constraints.raw_event_violations(
+        m.loaded_raw, m.ports, m.warehouse.read_appended("raw_events", schemas.RAW_EVENTS)), "raw_write_violations")
     if violations.limit(1).count() == 0:
         m.warehouse.append(m.loaded_raw, "raw_events", schemas.RAW_EVENTS)
     return violations

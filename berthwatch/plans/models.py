@@ -105,16 +105,18 @@ _STORED: dict[tuple, CongestionModel] = {}
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
-    """Identity of the source files: path, size and modification time of each table."""
+    """Identity of the source files: path, size and modification time of every file of each table."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in ("vessel_events", "ports"):
         path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
-        st = fs.getFileStatus(path)
-        parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
-    return tuple(parts)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(parts))
 
 
 def models_for(spark: SparkSession, source_dir: str, as_of: datetime = config.DEFAULT_AS_OF,

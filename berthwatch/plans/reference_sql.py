@@ -582,15 +582,16 @@ FROM agg"""
 BERTH_OVERLAPS = _with(STAYS_CTE + f""",
 held AS (SELECT * FROM stays WHERE coalesce(departed_at, {A}) > arrived_at),
 edges AS (
-    SELECT port_code, berth_id, arrived_at AS t, 1 AS d, arrival_event_id FROM held
+    SELECT port_code, berth_id, arrived_at AS t, 1 AS d FROM held
     UNION ALL
-    SELECT port_code, berth_id, coalesce(departed_at, {A}), -1, arrival_event_id FROM held
+    SELECT port_code, berth_id, coalesce(departed_at, {A}), -1 FROM held
 ),
+steps AS (SELECT port_code, berth_id, t, sum(d) AS d FROM edges GROUP BY ALL HAVING sum(d) <> 0),
 swept AS (
-    SELECT *, sum(d) OVER (PARTITION BY port_code, berth_id ORDER BY t, d, arrival_event_id
+    SELECT *, sum(d) OVER (PARTITION BY port_code, berth_id ORDER BY t
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vessels,
-           lead(t) OVER (PARTITION BY port_code, berth_id ORDER BY t, d, arrival_event_id) AS t_next
-    FROM edges
+           lead(t) OVER (PARTITION BY port_code, berth_id ORDER BY t) AS t_next
+    FROM steps
 )""", """
 SELECT port_code, berth_id, t AS overlap_start, t_next AS overlap_end, CAST(vessels AS INTEGER) AS vessels
 FROM swept WHERE vessels >= 2 AND t_next > t""")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,7 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by spark.checkpoint.dir.
 
     Jobs write their tables and lineage cuts below it, so every executor can
-    read them back after a failure.  Raises when the session names none.
+    read them back after a failure.  Without that setting they go below the
+    warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -51,14 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
         if jdir.isDefined():
             path = jdir.get()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        # In local mode every executor runs in this process, so a fresh local
-        # folder is shared by construction.
-        path = tempfile.mkdtemp(prefix="berthwatch-")
+        # The warehouse is shared as well; checkpoints go there, too.
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return path.rstrip("/")
 
 

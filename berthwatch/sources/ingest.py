@@ -44,8 +44,12 @@ def batch_rule_failures(batches: DataFrame, ports: DataFrame, batch_col: str) ->
 
 
 def resolve_batches(batches: DataFrame, ports: DataFrame, batch_col: str = "window_start",
-                    stored_ids: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
-    """(batch, rows, accepted) for every batch, as applying them oldest first would decide."""
+                    stored_ids: DataFrame | None = None) -> DataFrame:
+    """(batch, rows, accepted) for every batch, as applying them oldest first would decide.
+
+    Every round decides at least the oldest open batch, however long the chain
+    of batches that share ids.
+    """
     spark = batches.sparkSession
     sizes = batches.groupBy(batch_col).agg(F.count(F.lit(1)).cast("int").alias("rows"))
     refused = batch_rule_failures(batches, ports, batch_col)
@@ -57,9 +61,8 @@ def resolve_batches(batches: DataFrame, ports: DataFrame, batch_col: str = "wind
     status = (sizes.join(refused.withColumn("_refused", F.lit(True)), batch_col, "left")
               .select(batch_col, F.when(F.col("_refused"), F.lit("refused")).otherwise(F.lit("open")).alias("status")))
     status = status.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if status.filter(F.col("status") == "open").limit(1).count() == 0:
-            break
+    left = status.filter(F.col("status") == "open").count()
+    while left:
         marked = carriers.join(status, batch_col)
         per_id = marked.groupBy("event_id").agg(
             F.min(F.when(F.col("status") == "accepted", F.col(batch_col))).alias("_first_accepted"),
@@ -73,6 +76,9 @@ def resolve_batches(batches: DataFrame, ports: DataFrame, batch_col: str = "wind
         status = (status.join(decided, batch_col, "left")
                   .select(batch_col, F.coalesce(F.col("_new"), F.col("status")).alias("status"))
                   .checkpoint(eager=True))
+        before, left = left, status.filter(F.col("status") == "open").count()
+        if left == before:
+            raise RuntimeError(f"{left} batches could not be decided")
     return (status.join(sizes, batch_col)
             .select(batch_col, "rows", (F.col("status") == "accepted").alias("accepted")))
 

@@ -4,8 +4,7 @@ The counts hang off the staging stream: each micro-batch's newly staged rows
 (the first passing copy of each event id, so repeats never count twice) are
 counted per port and UTC hour, and those per-batch counts are stored under
 the batch id, so a replayed batch replaces its own counts.  The table is the
-sum over batches.  Rows older than the allowed lateness behind the latest
-event time seen before the batch are set aside instead of counted.
+sum over batches, so an event counts however late it comes.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions import time as tfn
 from .sinks import BatchFolders
-from .staging import StagedSink
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("port_code", T.StringType()),
@@ -26,34 +24,20 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("departures", T.LongType()),
 ])
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 class CountsHook:
     """after_write hook of a StagedSink that keeps per-batch hourly counts."""
 
-    def __init__(self, spark: SparkSession, staged_sink: StagedSink, root: str, lateness_days: int = 30):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.staged_sink = staged_sink
-        self.lateness_days = lateness_days
         self.folders = BatchFolders(spark, root)
 
     def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
-        mark = self._event_time_mark(batch_id)
-        rows = new_rows
-        if mark is not None:
-            rows = rows.filter(F.unix_micros(F.col("event_timestamp")) >= F.lit(mark - self.lateness_days * MICROS_PER_DAY))
-        counts = (rows.groupBy("port_code", tfn.utc_hour_floor(F.col("event_timestamp")).alias("window_start"))
+        counts = (new_rows.groupBy("port_code", tfn.utc_hour_floor(F.col("event_timestamp")).alias("window_start"))
                   .agg(F.count_if(F.col("event_type") == "ARRIVAL").alias("arrivals"),
                        F.count_if(F.col("event_type") == "DEPARTURE").alias("departures")))
         self.folders.write(counts, batch_id)
 
-    def _event_time_mark(self, batch_id: int):
-        """Latest event time staged by earlier batches, in microseconds (None before any)."""
-        earlier = self.staged_sink.folders.read(schemas.STAGED_EVENTS, with_batch=True)
-        return (earlier.filter(F.col("batch_id") < F.lit(batch_id))
-                .agg(F.unix_micros(F.max("event_timestamp")).alias("m")).first()["m"])
-
     def table(self) -> DataFrame:
         rows = self.folders.read(COUNTS_SCHEMA)
         return (rows.groupBy("port_code", "window_start")
