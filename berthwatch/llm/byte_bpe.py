@@ -29,9 +29,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+")
 #: States, neighbours and parts that a worker remembers before it builds them anew.
-REMEMBERED_STATES = 450_000
+REMEMBERED_STATES = 350_000
 REMEMBERED_NEIGHBOURS = 300_000
-REMEMBERED_PARTS = 350_000
+REMEMBERED_PARTS = 280_000
 
 #: Tokens not yet emitted, the last completed token, and the bytes of the next.
 Way = tuple[tuple[int, ...], bytes, bytes]
