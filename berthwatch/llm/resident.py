@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Hashable
 from typing import Any
 
@@ -16,5 +17,6 @@ def resident(key: Hashable, build: Callable[[], Any]) -> Any:
     """
     if key not in _kept:
         _kept.clear()
+        gc.collect()  # lookups may hold cycles
         _kept[key] = build()
     return _kept[key]
