@@ -33,32 +33,31 @@ REMEMBERED_STATES = 350_000
 REMEMBERED_NEIGHBOURS = 300_000
 REMEMBERED_PARTS = 280_000
 
-#: Tokens not yet emitted, the last completed token, and the bytes of the next.
-Way = tuple[tuple[int, ...], bytes, bytes]
-
-
-class State:
-    """The ways that are open, and the steps taken from here so far: tokens emitted and next state by byte."""
-
-    __slots__ = ("ways", "steps")
-
-    def __init__(self, ways: tuple[Way, ...]):
-        self.ways = ways
-        self.steps: dict[int, tuple[tuple[int, ...], State]] | None = None  # most states are never left
+#: The bytes since the last emitted token, and the token that ends at each place among them:
+#: -1 for the start of a piece, None where no open way has a cut.
+State = tuple[bytes, tuple[int | None, ...]]
 
 
 class Transducer:
-    """Encodes pieces of text by the ranks of a vocabulary that holds every single byte."""
+    """Encodes pieces of text by the ranks of a vocabulary that holds every single byte.
+
+    Any beginning of a piece has one valid encoding, so a place has one token
+    that may end there, and the ways to cut the bytes form a tree.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self._restart()
 
     def _restart(self) -> None:
-        self.start = State((((), b"", b""),))
-        self.states = {self.start.ways: self.start}
+        self.states: list[State] = [(b"", (-1,))]
+        self.numbers = {self.states[0]: 0}
+        # By number of a state * 256 + next byte: the next state, and the tokens emitted if any.
+        self.steps: dict[int, int] = {}
+        self.emitted: dict[int, list[int]] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
         """Plain BPE: merge the pair with the lowest rank, the leftmost first, until none is left."""
@@ -70,33 +69,50 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def may_follow(self, left: bytes, right: bytes) -> bool:
-        """Whether `right` may stand after `left`, or first if `left` is empty."""
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether the token `right` may stand after `left`, or first if `left` is -1."""
         if (found := self.neighbours.get((left, right))) is None:
             if len(self.neighbours) >= REMEMBERED_NEIGHBOURS:
                 self.neighbours.clear()
-            found = self.neighbours[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+            both = [self.tokens[t] for t in (left, right) if t >= 0]
+            found = self.neighbours[left, right] = self.merged(b"".join(both)) == both
         return found
 
-    def _step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
-        ways: list[Way] = []
-        for waiting, last, part in state.ways:
-            part += bytes((byte,))
-            if part in self.beginnings:
-                ways.append((waiting, last, part))
-                if part in self.ranks and self.may_follow(last, part):
-                    ways.append(((*waiting, self.ranks[part]), part, b""))
-        shortest, longest = min(w[0] for w in ways), max(w[0] for w in ways)
-        same = 0
-        while same < min(len(shortest), len(longest)) and shortest[same] == longest[same]:
-            same += 1
-        left = tuple((waiting[same:], last, part) for waiting, last, part in ways)
-        if (following := self.states.get(left)) is None:
-            following = self.states[left] = State(left)
-        if state.steps is None:
-            state.steps = {}
-        state.steps[byte] = found = shortest[:same], following
-        return found
+    def _until(self, ends: tuple[int | None, ...], place: int) -> list[int]:
+        """The tokens from the last emitted one to a cut at `place`."""
+        out = []
+        while place:
+            out.append(ends[place])
+            place -= len(self.tokens[ends[place]])
+        return out[::-1]
+
+    def _step(self, number: int, byte: int) -> int:
+        """Build the step from a state by a byte; returns the next state."""
+        waiting, ends = self.states[number]
+        waiting += bytes((byte,))
+        cuts, last = {len(waiting)}, None  # places after which a token may still be unfinished
+        for place, left in enumerate(ends):
+            if left is not None and (part := waiting[place:]) in self.beginnings:
+                cuts.add(place)
+                if last is None and part in self.ranks and self.may_follow(left, self.ranks[part]):
+                    last = self.ranks[part]
+        ends = (*ends, last)
+        tips, kept = set(cuts), [None] * len(ends)
+        while len(tips) > 1:  # follow all ways back to the cut that they share
+            tips.remove(place := max(tips))
+            kept[place] = ends[place]
+            tips.add(place - len(self.tokens[ends[place]]))
+        shared = tips.pop()
+        if shared:
+            self.emitted[number << 8 | byte] = self._until(ends, shared)
+        if shared in cuts:
+            kept[shared] = ends[shared]
+        state = waiting[shared:], tuple(kept[shared:])
+        if (following := self.numbers.get(state)) is None:
+            following = self.numbers[state] = len(self.states)
+            self.states.append(state)
+        self.steps[number << 8 | byte] = following
+        return following
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token is that token."""
@@ -105,12 +121,15 @@ class Transducer:
         if len(self.states) > REMEMBERED_STATES:
             self._restart()
         out: list[int] = []
-        state = self.start
+        state, steps, emitted = 0, self.steps, self.emitted
         for byte in piece:
-            emitted, state = state.steps and state.steps.get(byte) or self._step(state, byte)
-            if emitted:
-                out += emitted
-        return out + [t for waiting, _, part in state.ways if not part for t in waiting]
+            step = state << 8 | byte
+            if (state := steps.get(step)) is None:
+                state = self._step(step >> 8, byte)
+            if step in emitted:
+                out += emitted[step]
+        waiting, ends = self.states[state]
+        return out + self._until(ends, len(waiting))
 
 
 def text_encoder(data: bytes) -> Callable[[str], bytes]:
