@@ -63,10 +63,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     key = F.xxhash64(F.col(id_col), F.col(text_col))
+    others = F.struct(*[F.col(c) for c in carry] or [F.lit(None).cast("int").alias("none")])
+    carried = docs.select(others.alias("carried")).schema["carried"].dataType.simpleString()
     source = docs.select(
         F.pmod(key, F.lit(buckets)).cast("int").alias("bucket"), key.alias("key"),
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        F.struct(*[F.col(c) for c in carry] or [F.lit(None).cast("int").alias("none")]).alias("carried"))
+        others.cast(carried).alias("carried"))  # the cast lets columns hold nulls, as the result's type does
     texts = source.select("bucket", "key", "id", "text")
 
     found = None
@@ -82,7 +84,6 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id",
                     .applyInArrow(compare.over_buckets(), _RUNS))
         found = runs.groupBy("bucket").applyInArrow(settle.over_buckets(), _FOUND)
 
-    carried = source.schema["carried"].dataType.simpleString()
     id_type = source.schema["id"].dataType.simpleString()
     assemble = _Assemble(min_words, tidy)
     result = (source.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInArrow(
