@@ -49,11 +49,11 @@ def vessels_in_port(stays: DataFrame, as_of: datetime, k: int = 20) -> DataFrame
             .drop("_arrived"))
 
 
-def _exact_mean(hundredths_sum, count, places: int, precision: int):
+def _exact_mean(hundredths_sum, count, places: int):
     """Mean of values held in hundredths, rounded to `places` (1 or 2), NULL when empty."""
     factor = 10 ** (2 - places)
     q = exact.round_div(hundredths_sum, count * F.lit(factor))
-    return F.when(count > 0, exact.scaled(q, places, precision))
+    return F.when(count > 0, exact.scaled(q, places))
 
 
 def avg_score_today(scores: DataFrame, as_of: datetime) -> DataFrame:
@@ -61,7 +61,7 @@ def avg_score_today(scores: DataFrame, as_of: datetime) -> DataFrame:
         F.col("score_hour") >= tfn.ts_lit(tfn.day_start(as_of)))
     agg = today.agg(F.sum(exact.unscaled(F.col("congestion_score"), 2)).alias("s"),
                     F.count(F.lit(1)).alias("n"))
-    return agg.select(_exact_mean(F.col("s"), F.col("n"), 1, 5).alias("avg_congestion_score"))
+    return agg.select(_exact_mean(F.col("s"), F.col("n"), 1).alias("avg_congestion_score"))
 
 
 def movements_today(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -78,7 +78,7 @@ def _closed_today(stays: DataFrame, as_of: datetime) -> DataFrame:
 def avg_delay_today(stays: DataFrame, as_of: datetime) -> DataFrame:
     delayed = _closed_today(stays, as_of).filter(F.col("is_delayed"))
     agg = delayed.agg(F.sum(exact.unscaled(F.col("delay_hrs"), 2)).alias("s"), F.count(F.lit(1)).alias("n"))
-    return agg.select(_exact_mean(F.col("s"), F.col("n"), 2, 12).alias("avg_delay_hrs"))
+    return agg.select(_exact_mean(F.col("s"), F.col("n"), 2).alias("avg_delay_hrs"))
 
 
 def delay_rate_today(stays: DataFrame, as_of: datetime) -> DataFrame:
@@ -120,7 +120,7 @@ def most_congested_7d(scores: DataFrame, ports: DataFrame, as_of: datetime, days
     per_name = (per_port.join(ports.select("port_code", "port_name"), "port_code")
                 .groupBy("port_name")
                 .agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.max("peak").alias("peak_score_7d")))
-    return (per_name.select("port_name", _exact_mean(F.col("s"), F.col("n"), 2, 5).alias("avg_score_7d"),
+    return (per_name.select("port_name", _exact_mean(F.col("s"), F.col("n"), 2).alias("avg_score_7d"),
                             "peak_score_7d")
             .orderBy(F.col("avg_score_7d").desc(), F.col("port_name").asc()))
 

@@ -219,7 +219,7 @@ def congestion_scores(staged: DataFrame, stays: DataFrame, ports: DataFrame,
 
 
 def scores_from_inputs(inputs: DataFrame, as_of: datetime) -> DataFrame:
-    score = exact.scaled(exact_score_hundredths(inputs), 2, 5)
+    score = exact.scaled(exact_score_hundredths(inputs), 2)
     c_ok = F.col("berth_capacity") > 0
     util = F.when(c_ok, exact.scaled(
         exact.round_div(F.col("active_vessels").cast("long") * 10000, F.col("berth_capacity").cast("long")), 2))

@@ -152,7 +152,7 @@ scores AS (
            {_hundredths_to_decimal("wh")} AS avg_wait_hours,
            {_hundredths_to_decimal("wmax")} AS max_wait_hours,
            {_hundredths_to_decimal(_round_half_away("10000 * a", "c"))} AS berth_utilisation_pct,
-           {_hundredths_to_decimal("score_h", 5)} AS congestion_score,
+           {_hundredths_to_decimal("score_h")} AS congestion_score,
            CASE WHEN score_h >= 8000 THEN 'CRITICAL' WHEN score_h >= 6000 THEN 'HIGH'
                 WHEN score_h >= 4000 THEN 'MODERATE' ELSE 'LOW' END AS congestion_level,
            {A} AS computed_at,
@@ -212,7 +212,7 @@ FROM scores""")
 
 MOST_CONGESTED_7D = _with(SCORES_CTE, f"""
 SELECT p.port_name,
-       {_hundredths_to_decimal(_round_half_away("sum(CAST(sc.congestion_score * 100 AS BIGINT))", "count(*)"), 5)} AS avg_score_7d,
+       {_hundredths_to_decimal(_round_half_away("sum(CAST(sc.congestion_score * 100 AS BIGINT))", "count(*)"))} AS avg_score_7d,
        max(sc.congestion_score) AS peak_score_7d
 FROM scores sc JOIN ports p ON p.port_code = sc.port_code
 WHERE sc.score_hour >= {A} - INTERVAL 7 DAY

@@ -14,7 +14,9 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 DURATION = T.DecimalType(12, 2)
-SCORE = T.DecimalType(5, 2)
+# A score has no lower bound: a stay reversed by weeks pulls it below -999.99.
+SCORE = T.DecimalType(12, 2)
+ALERT_SCORE = T.DecimalType(5, 2)
 
 PORTS = _struct(
     ("port_code", T.StringType()),
@@ -106,8 +108,8 @@ ALERT_LOG = _struct(
     ("alert_id", T.StringType()),
     ("port_code", T.StringType()),
     ("alert_type", T.StringType()),
-    ("congestion_score", SCORE),
-    ("threshold_value", SCORE),
+    ("congestion_score", ALERT_SCORE),
+    ("threshold_value", ALERT_SCORE),
     ("message", T.StringType()),
     ("notified", T.BooleanType()),
     ("notified_at", T.TimestampType()),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from berthwatch import schemas
 from berthwatch.functions import time as tfn
 from berthwatch.functions.levels import score_to_level
-from berthwatch.operators import alerts, history, ranking, scoring, staging, stays
+from berthwatch.operators import alerts, history, quality, ranking, scoring, staging, stays
 
 UTC = dt.timezone.utc
 
@@ -156,3 +156,13 @@ def test_bucketed_running_sum_and_next_equal_plain_windows(spark):
     joined = got.join(ref, "uid")
     assert joined.count() == 2000
     assert joined.filter((F.col("s") != F.col("s2")) | ~F.col("t_next").eqNullSafe(F.col("n2"))).count() == 0
+
+
+def test_a_stay_reversed_by_weeks_is_scored_and_reported(spark):
+    ports = spark.createDataFrame([("AAA", "Alpha", 2)], "port_code string, port_name string, berth_count short")
+    arrived, as_of = dt.datetime(2024, 3, 1, 8), dt.datetime(2024, 3, 1, 9, 30, tzinfo=UTC)
+    rows = [raw_row("in", arrived), raw_row("out", arrived - dt.timedelta(days=40), event_type="DEPARTURE")]
+    staged = staging.stage_events(spark.createDataFrame(rows, schemas.RAW_EVENTS), as_of)
+    scores = scoring.congestion_scores(staged, stays.build_stays(staged, as_of), ports, as_of)
+    # No berth is filled, the mean wait is -960 hours, and the arrivals reach their highest weight.
+    assert [r.congestion_score for r in quality.check_score_range(scores).collect()] == [D("-1375.00")]
