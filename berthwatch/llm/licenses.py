@@ -1,15 +1,18 @@
 """Licence notices in texts, found by conditional compression.
 
-A line that speaks of rights is compressed alone and with each licence wording
-as a dictionary.  The wording that saves most is the likeliest source.  It is
-confirmed by the exact differences between its words and those of the line.
+The words around each one that speaks of rights are compressed alone and with
+each licence wording as a dictionary.  The wording that saves most is the
+likeliest source.  It is confirmed by aligning its words with those of the
+text, which also gives the notice's place and its exact differences.  Line
+breaks and comment marks are no words, so a notice may run over many lines.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -17,18 +20,38 @@ from pyspark.sql import DataFrame, functions as F
 
 from .license_texts import TEMPLATES
 
-#: Lines without any of these words are no notices.
+#: Every notice holds one of these words.
 _CANDIDATE = re.compile(r"licen[sc]e|permission|redistribut|copyright", re.IGNORECASE)
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-#: Wordings confirmed per line, in order of the bytes they save.
-BEST_WORDINGS = 3
-#: Share of a wording's words that a line must hold in order.
+#: A word with a hyphen may go on behind a line break and a comment mark.
+_BREAK = r"\r?\n[^\w\n]*(?:(?i:dnl|rem)[^\S\n]+)?"
+_WORD = re.compile(rf"[^\W_]+(?:(?:[.-]|-{_BREAK})[^\W_]+)*")
+_TAIL = re.compile(r"[^\w\s]*")
+#: Comment marks that are made of letters.
+_MARKS = {"dnl", "rem"}
+#: Share of a wording's words that a notice must hold in order.
 LEAST_SHARED = 0.9
-_LONGEST_PIECE = 4_000
+#: Added words that one more shared word outweighs when a notice is delimited.
+_WORTH = 10
+#: Characters read on both sides of a word that speaks of rights, at least.
+_AROUND = 8_000
+
+
+class Word(NamedTuple):
+    text: str
+    start: int
+    end: int
+
+
+class Notice(NamedTuple):
+    license: str
+    first: int
+    last: int
+    changes: str
+    compressor: zstandard.ZstdCompressor
 
 
 class Scanner:
-    """Compares lines with the wordings of licences."""
+    """Compares texts with the wordings of licences."""
 
     def __init__(self, templates: dict[str, list[str]]):
         self.plain = zstandard.ZstdCompressor(level=3)
@@ -36,45 +59,109 @@ class Scanner:
         for name, texts in templates.items():
             for text in texts:
                 raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.wordings.append((name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=raw)))
-
-    def match(self, line: str) -> tuple[str, float, str] | None:
-        """Licence, share of bytes saved, and differences in wording; None without a confirmed licence."""
-        data = line.lower().encode()
-        size = len(self.plain.compress(data))
-        saved = sorted(((len(c.compress(data)), i) for i, (_, _, c) in enumerate(self.wordings)))
-        words = _WORD.findall(line.lower())
-        for left, i in saved[:BEST_WORDINGS]:
-            name, wanted, _ = self.wordings[i]
-            steps = SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes()
-            if sum(b - a for kind, a, b, _, _ in steps if kind == "equal") >= LEAST_SHARED * len(wanted):
-                changes = [f"-{w}" for kind, a, b, _, _ in steps if kind != "equal" for w in wanted[a:b]]
-                # Words around the notice are no change to it.
-                inner = [s for s in steps[1 if steps[0][0] == "insert" else 0:len(steps) - (steps[-1][0] == "insert")]]
-                changes += [f"+{w}" for kind, _, _, a, b in inner if kind != "equal" for w in words[a:b]]
-                return name, 1 - left / size, " ".join(changes)
-        return None
+                words = _WORD.findall(text.lower())
+                self.wordings.append((name, words, Counter(words), zstandard.ZstdCompressor(level=3, dict_data=raw)))
+
+    def match(self, text: str) -> tuple[str, float, str] | None:
+        """Licence, share of bytes saved, and differences in wording of the first notice; None without one."""
+        found = self.scan(text)
+        return (found[0]["license"], found[0]["saved"], found[0]["changes"]) if found else None
 
     def scan(self, text: str) -> list[dict]:
-        """Notices of a text with their lines' places in code points."""
-        out, start = [], 0
-        for line in text.splitlines(keepends=True):
-            for piece in _pieces(line, start):
-                if match := self.match(line[piece[0] - start:piece[1] - start]):
-                    out.append({"license": match[0], "start": piece[0], "end": piece[1],
-                                "saved": match[1], "changes": match[2]})
-            start += len(line)
+        """All notices of a text with their places in code points."""
+        out = []
+        for start, end in _regions(text):
+            words, free = _words(text, start, end), 0
+            for at, word in enumerate(words):
+                if not _CANDIDATE.search(word.text):
+                    continue
+                while at >= free and (found := self._around(words, free, at)):
+                    free = found.last + 1
+                    a, b = words[found.first].start, _TAIL.match(text, words[found.last].end).end()
+                    data = re.sub(_BREAK, " ", text[a:b]).lower().encode()
+                    saved = 1 - len(found.compressor.compress(data)) / len(self.plain.compress(data))
+                    out.append({"license": found.license, "start": a, "end": b, "saved": saved, "changes": found.changes})
         return out
 
+    def _around(self, words: list[Word], free: int, at: int) -> Notice | None:
+        """The notice that holds word `at`, or one before it; words before `free` belong to others."""
+        end = len(words)
+        # What lies wholly behind the word has its turn later, but it bounds the search.
+        while (found := self._likeliest(words, free, at, end)) and found.first > at:
+            end = found.first
+        return found
+
+    def _likeliest(self, words: list[Word], free: int, at: int, end: int) -> Notice | None:
+        """The confirmed notice near word `at` whose wording saves most bytes."""
+        near = []
+        for name, wanted, counts, compressor in self.wordings:
+            reach = 2 * len(wanted) + 20
+            a, b = max(free, at - reach), min(end, at + reach)
+            held = Counter(w.text for w in words[a:b] if w.text in counts)
+            if (held & counts).total() >= LEAST_SHARED * len(wanted):
+                data = " ".join(w.text for w in words[a:b]).encode()
+                left = len(compressor.compress(data)) - len(self.plain.compress(data))
+                near.append((left, len(near), name, wanted, compressor, a, b))
+        for _, _, name, wanted, compressor, a, b in sorted(near, key=lambda n: n[:2]):
+            pairs = _aligned(wanted, [w.text for w in words[a:b]])
+            if len(pairs) >= LEAST_SHARED * len(wanted):
+                first, last = a + pairs[0][1], a + pairs[-1][1]
+                shared, kept = {i for i, _ in pairs}, {a + j for _, j in pairs}
+                changes = [f"-{w}" for i, w in enumerate(wanted) if i not in shared]
+                changes += [f"+{words[j].text}" for j in range(first, last + 1) if j not in kept]
+                return Notice(name, first, last, " ".join(changes), compressor)
+        return None
+
 
-def _pieces(line: str, start: int) -> Iterator[tuple[int, int]]:
-    """The parts of a line around words that speak of rights; a short line is one part."""
-    end = -1
-    for found in _CANDIDATE.finditer(line):
-        if found.start() >= end:
-            a, end = (0, len(line.rstrip())) if len(line) <= _LONGEST_PIECE else (
-                max(0, found.start() - _LONGEST_PIECE // 4), found.start() + _LONGEST_PIECE)
-            yield start + a, start + min(end, len(line))
+def _regions(text: str) -> Iterator[tuple[int, int]]:
+    """The parts of a text around words that speak of rights; parts that would overlap are one."""
+    start = end = None
+    for found in _CANDIDATE.finditer(text):
+        if end is None or found.start() - _AROUND > end:
+            if end is not None:
+                yield start, end
+            start = max(0, found.start() - _AROUND)
+        end = min(len(text), found.end() + _AROUND)
+    if end is not None:
+        yield start, end
+
+
+def _words(text: str, start: int, end: int) -> list[Word]:
+    """Lower-case words of a part of a text, without comment marks."""
+    words = []
+    for found in _WORD.finditer(text, start, end):
+        word = found[0].lower()
+        if "\n" in word:
+            word = re.sub(_BREAK, "", word)
+        if word in _MARKS and not text[text.rfind("\n", 0, found.start()) + 1:found.start()].strip():
+            continue
+        words.append(Word(word, *found.span()))
+    return words
+
+
+def _aligned(wanted: list[str], words: list[str]) -> list[tuple[int, int]]:
+    """Places (in `wanted`, in `words`) of the words that both hold in order.
+
+    Of all stretches of `words`, the one with most shared and fewest added
+    words is taken.
+    """
+    rows = [[0] * (len(words) + 1)]
+    for want in wanted:
+        above, row, left = rows[-1], [0], 0
+        for j, word in enumerate(words):
+            left = max(left - 1, above[j + 1], above[j] + _WORTH if word == want else 0)
+            row.append(left)
+        rows.append(row)
+    i, j, pairs = len(wanted), max(range(len(words) + 1), key=rows[-1].__getitem__), []
+    while i and rows[i][j]:
+        if rows[i][j] == rows[i - 1][j]:
+            i -= 1
+        elif wanted[i - 1] == words[j - 1] and rows[i][j] == rows[i - 1][j - 1] + _WORTH:
+            i, j = i - 1, j - 1
+            pairs.append((i, j))
+        else:
+            j -= 1
+    return pairs[::-1]
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None,
@@ -82,8 +169,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     """One row per licence notice: the id, license, start, end, saved and changes.
 
     `saved` is the share of the compressed size that the wording saves, and
-    `changes` lists words it has (-) or lacks (+) against the text.  Null and
-    empty texts have no notices.
+    `changes` lists words it has (-) or lacks (+) against the text.  A text may
+    hold any number of notices; null and empty texts have none.
     """
     wordings = templates or TEMPLATES
 

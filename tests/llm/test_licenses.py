@@ -1,3 +1,7 @@
+import textwrap
+
+import pytest
+
 from berthwatch.llm.license_texts import APACHE_NOTICE, MIT_GRANT, TEMPLATES
 from berthwatch.llm.licenses import Scanner, find_licenses
 
@@ -24,3 +28,16 @@ def test_table(documents):
     found = {(r.doc_id, r.license, r.start) for r in find_licenses(documents(rows)).collect()}
     assert found >= {(1, "CC-BY-NC-4.0", 6), (4, "CC-BY-NC-4.0", 0)}
     assert {(i, name) for i, name, _ in found} == {(1, "CC-BY-NC-4.0"), (4, "CC-BY-NC-4.0"), (4, "Apache-2.0")}
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "// ", "# ", "dnl "])
+@pytest.mark.parametrize("width", [30, 72])
+def test_wrapped_headers(mark, width):
+    scanner = Scanner(TEMPLATES)
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            header = textwrap.indent(textwrap.fill(text, width, break_long_words=False), mark, lambda line: True)
+            code = f"import os\n\n{header}\n\nprint(os.name)\n"
+            (found,) = scanner.scan(code)
+            assert (found["license"], found["changes"]) == (name, "")
+            assert code[found["start"]:found["end"]] == header[len(mark):]
