@@ -41,3 +41,11 @@ def test_wrapped_headers(mark, width):
             (found,) = scanner.scan(code)
             assert (found["license"], found["changes"]) == (name, "")
             assert code[found["start"]:found["end"]] == header[len(mark):]
+
+
+@pytest.mark.parametrize("between", [" ", "\n", " and so on " * 900])
+def test_every_notice_of_a_text_is_found(between):
+    wordings = [(name, text) for name, texts in TEMPLATES.items() for text in texts] * 2
+    text = between.join(text for _, text in wordings)
+    found = Scanner(TEMPLATES).scan(text)
+    assert [(f["license"], text[f["start"]:f["end"]], f["changes"]) for f in found] == [(n, t, "") for n, t in wordings]
