@@ -1,21 +1,20 @@
 """Balanced sharding that keeps linked documents together.
 
-Linked documents start in random shards.  In each round every group of links
-looks at where its members are and picks a shard: one that holds many of them
-and still has room.  Its members elsewhere move there, in random order, as far
-as the shard's quota allows.  In the end every shard keeps its quota of linked
-documents at most, and documents without links fill the shards up, so that the
-numbers of rows differ by one at most.
+All rows are laid in one line in which linked rows are neighbours, and the line
+is cut into shards.  So each of the cuts parts one group of links at most, and
+a group larger than a shard fills whole shards.  The groups lie in the order of
+a hash, so the shards are random otherwise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .numbering import numbered
+from . import numbering
 from .storage import stored
 
-ROUNDS = 5
+#: Stretches of the line, and pieces of a group, for each part's worth of rows; no task sees all of a large group.
+STRETCHES, PIECES = 64, 256
 
 
 def shard_rows(docs: DataFrame, link: Column, shards: int = 16, id_col: str = "doc_id",
@@ -27,57 +26,32 @@ def shard_rows(docs: DataFrame, link: Column, shards: int = 16, id_col: str = "d
     from 0 in each shard).  Rows may repeat; a null id is an id like any other.
     """
     measures = measures or {}
-    rows = stored(docs.select(F.col(id_col).alias("id"), link.alias("link"),
-                              *[c.alias(name) for name, c in measures.items()]), "shard-rows")
-    total = rows.count()
-    quota = [total // shards + (shard < total % shards) for shard in range(shards)]
-    groups = rows.where(F.col("link").isNotNull()).groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
-    linked = rows.join(groups, "link").withColumn("turn", F.xxhash64("id", *measures))
-    linked = stored(linked.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int")), "linked")
-    for turn in range(ROUNDS):
-        linked = _move(linked, quota, turn)
-
-    held = numbered(linked, ["shard"], ["link", "id", *measures], "slot", total)
-    limit = _pick(quota, F.col("shard"))
     columns = ["id", *measures]
-    held = stored(held.withColumn("stays", F.col("slot") < limit).select(*columns, "shard", "slot", "stays"), "held")
-    kept = held.where("stays")
-    sizes = {r["shard"]: r["count"] for r in kept.groupBy("shard").count().collect()}
-    single = rows.join(groups.select("link"), "link", "left_anti")
-    rest = stored(held.where(~F.col("stays")).select(*columns).unionByName(single.select(*columns))
-                  .withColumn("all", F.lit(0)), "unplaced")
-    rest = numbered(rest, ["all"], columns, "number", total)
-    # Gaps of the first shard come first, then those of the second, and so on.
-    shard, slot, begin = F.lit(None).cast("int"), F.lit(None).cast("long"), 0
-    for number in range(shards):
-        size = sizes.get(number, 0)
-        here = (F.col("number") >= begin) & (F.col("number") < begin + quota[number] - size)
-        shard = F.when(here, F.lit(number)).otherwise(shard)
-        slot = F.when(here, F.col("number") - begin + size).otherwise(slot)
-        begin += quota[number] - size
-    placed = rest.select(*columns, shard.alias("shard"), slot.alias("slot"))
-    return kept.select(*columns, "shard", "slot").unionByName(placed).withColumnRenamed("id", id_col)
-
-
-def _pick(values: list[float], shard: Column) -> Column:
-    """The value of a shard."""
-    return F.element_at(F.array(*map(F.lit, values)), shard + 1)
-
-
-def _move(linked: DataFrame, quota: list[int], turn: int) -> DataFrame:
-    """One round: groups pick shards and members move there within the quotas."""
-    shards = len(quota)
-    votes = linked.groupBy("link", "shard").agg(F.count("*").alias("here"), F.first("members").alias("members"))
-    votes = stored(votes, "votes")
-    load = {r["shard"]: r["n"] for r in votes.groupBy("shard").agg(F.sum("here").alias("n")).collect()}
-    filled = [load.get(s, 0) / max(quota[s], 1) for s in range(shards)]
-    appeal = F.col("here") / F.col("members") - _pick(filled, F.col("shard"))
-    choice = votes.groupBy("link").agg(F.max_by("shard", F.struct(appeal, F.xxhash64("link", "shard"))).alias("target"))
-    wanted = stored(votes.join(choice, "link"), "choices")
-    moving = {r["target"]: r["n"] for r in wanted.where("shard <> target").groupBy("target")
-              .agg(F.sum("here").alias("n")).collect()}
-    share = [min(1.0, max(0, quota[s] - load.get(s, 0)) / max(moving.get(s, 0), 1)) for s in range(shards)]
-    chance = F.pmod(F.xxhash64("turn", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-    moved = linked.join(choice, "link").withColumn(
-        "shard", F.when(chance < _pick(share, F.col("target")), F.col("target")).otherwise(F.col("shard")))
-    return stored(moved.drop("target"), "linked")
+    rows = docs.select(F.col(id_col).alias("id"), link.alias("link_"), *[c.alias(name) for name, c in measures.items()])
+    own = F.xxhash64(*columns)
+    # Groups whose links have the same hash are neighbours, which does no harm.
+    rows = stored(rows.select(*columns, F.when(F.col("link_").isNull(), own).otherwise(F.xxhash64("link_")).alias("group_"),
+                              own.alias("own_")), "shard-rows")
+    total = rows.count()
+    parts = -(-total // numbering.ROWS_PER_PART) or 1
+    rows = rows.withColumn("piece_", F.pmod("own_", F.lit(PIECES * parts))).drop("own_")
+
+    pieces = (rows.groupBy("group_", "piece_").agg(F.count("*").alias("size_"))
+              .withColumn("stretch_", F.pmod("group_", F.lit(STRETCHES * parts))))
+    pieces = stored(pieces, "shard-pieces")
+    before = lambda window: F.coalesce(F.sum("size_").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    stretches = pieces.groupBy("stretch_").agg(F.sum("size_").alias("size_"))
+    stretches = stretches.select("stretch_", before(Window.orderBy("stretch_")).alias("shift_"))
+    begins = (pieces.withColumn("begin_", before(Window.partitionBy("stretch_").orderBy("group_", "piece_")))
+              .join(stretches, "stretch_").select("group_", "piece_", (F.col("begin_") + F.col("shift_")).alias("begin_")))
+
+    turn = F.row_number().over(Window.partitionBy("group_", "piece_").orderBy(*columns)) - 1
+    placed = rows.withColumn("turn_", turn).join(begins, ["group_", "piece_"])
+    at = F.col("begin_") + F.col("turn_")
+    # The first shards have one row more if the rows do not divide evenly.
+    size, larger = divmod(total, shards)
+    edge = larger * (size + 1)
+    deal = lambda place, length: (((place - place % length) / length).cast("int"), (place % length).cast("long"))
+    (early, early_slot), (late, late_slot) = deal(at, size + 1), deal(at - edge, max(size, 1))
+    return placed.select(*columns, F.when(at < edge, early).otherwise(late + larger).alias("shard"),
+                         F.when(at < edge, early_slot).otherwise(late_slot).alias("slot")).withColumnRenamed("id", id_col)

@@ -36,3 +36,18 @@ def test_even_shards_with_few_cut_links(documents, monkeypatch, part):
 def test_small_and_repeated_tables(documents):
     assert placed(shard_rows(documents([(1, "a"), (1, "a"), (None, "a")]), F.col("text"), 16))[1] == {0: 1, 1: 1, 2: 1}
     assert placed(shard_rows(documents([(1, "a")]).limit(0), F.col("text"), 16)) == ([], {})
+
+
+def test_linked_rows_stay_together_without_free_rows(documents):
+    """Every text has a copy, or a third of all rows are alike: no unlinked rows make room."""
+    pairs = [(i, f"pair {i // 2}") for i in range(1_600)]
+    for rows in (pairs, pairs + [(2_000 + i, "hot") for i in range(800)]):
+        text = dict(rows)
+        got, sizes = placed(shard_rows(documents(rows), F.col("text"), 16))
+        assert sorted(r.doc_id for r in got) == sorted(text) and set(sizes.values()) == {len(rows) // 16}
+        shards = defaultdict(set)
+        for r in got:
+            shards[text[r.doc_id]].add(r.shard)
+        hot = shards.pop("hot", set())
+        assert len(hot) <= 7  # it fills 5.3 shards
+        assert sum(len(own) > 1 for own in shards.values()) <= 15
