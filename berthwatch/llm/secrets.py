@@ -23,16 +23,31 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Strings judged by their tokens: long ones with letters and digits.
-_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Strings judged by their tokens: long ones with letters.
+_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_DIGIT = re.compile(r"[0-9]")
+_MIXED_CASE = re.compile(r"[a-z][A-Z]")
+_ALPHABET = "abcdefghijklmnopqrstuvwxyz" * 2
 #: Identifiers and digests that are public by nature.
 _UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 _NAMED_DIGEST = re.compile(r"(md5|sha-?\d+|digest|checksum|commit|etag|blob|tree)[\"']?\s*[:= -]\s*[\"']?$", re.IGNORECASE)
 MOST_CHARS_PER_TOKEN = 2.1
+#: The same for strings without digits; long compound words have more characters a token.
+MOST_LETTERS_PER_TOKEN = 1.9
+#: Laughter, gene sequences and the like have fewer different characters.
+_LEAST_DIFFERENT = 7
 
 Span = tuple[int, int, int]
 
 
+def _is_plain(text: str, start: int, end: int) -> bool:
+    """Whether a string without digits is a part of a word, a pattern, or words joined by signs."""
+    own = text[start:end]
+    return (text[start - 1:start].isalnum() or text[end:end + 1].isalnum()
+            or len(set(own)) < _LEAST_DIFFERENT or own.lower() in _ALPHABET
+            or not (own.isalpha() or _MIXED_CASE.search(own)))
+
+
 def find_spans(text: str, encoding, known: frozenset[str] = frozenset(),
                most_chars_per_token: float = MOST_CHARS_PER_TOKEN) -> list[Span]:
     """Spans (start, kind index, end) in code points, ordered by start and kind."""
@@ -49,7 +64,12 @@ def find_spans(text: str, encoding, known: frozenset[str] = frozenset(),
             continue
         if _NAMED_DIGEST.search(text, max(0, a - 20), a):
             continue
-        if b - a <= most_chars_per_token * len(encoding.encode_ordinary(m[0])):
+        most = most_chars_per_token
+        if not _DIGIT.search(m[0]):
+            if _is_plain(text, a, b):
+                continue
+            most = min(most, MOST_LETTERS_PER_TOKEN)
+        if b - a <= most * len(encoding.encode_ordinary(m[0])):
             spans.append((a, 3, b))
     return sorted(spans)
 

@@ -2,6 +2,7 @@ import base64
 import os
 import random
 import re
+import string
 
 import pytest
 
@@ -41,6 +42,18 @@ def test_random_strings_but_no_words_or_identifiers(encoding):
     assert found("sha1: 0A1B2C3D4E5F60718293A4B5C6D7E8F901234567", encoding) == []
 
 
+def test_random_letters_but_no_long_words(encoding):
+    rng = random.Random(2)
+    for letters, least in ((string.ascii_letters, 390), (string.ascii_uppercase, 380), (string.ascii_letters + "-_", 390)):
+        keys = ["".join(rng.choices(letters, k=20)) for _ in range(400)]
+        assert sum(found(f"see {key} there", encoding) == [("random", key)] for key in keys) >= least
+    words = """Donaudampfschifffahrtsgesellschaft Bundesausbildungsförderungsgesetz Geschwindigkeitsbegrenzung
+        anticonstitutionnellement internacionalización electroencephalogram UNCHARACTERISTICALLY epäjärjestelmällisyys
+        lentokonesuihkuturbiinimoottori ABCDEFGHIJKLMNOPQRSTUVWXYZ HAVE_SYS_IOCTL_H hahahahahahahahaha ACGTTGCAACGGTACCTA
+        documentation/introduction state-of-the-art-methods getElementsByClassName ----------------x"""
+    assert found(words, encoding) == []
+
+
 def test_table_with_nulls_and_redaction(documents):
     rows = [(1, "a password=hunter2hunter b"), (2, None), (3, ""), (4, "x " * 50_000 + RANDOM), (4, "plain")]
     got = find_secrets(documents(rows), RANKS, mark="[gone]", carry=("lang",)).collect()
