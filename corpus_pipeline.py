@@ -37,6 +37,8 @@ def _with_text(found: DataFrame, docs: DataFrame, text: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language at all: null texts and texts without letters."""
     prototypes = learn(docs.where(~F.coalesce(held_out(), F.lit(False))))
+    if not prototypes:  # without labelled documents no text can be given a language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.col("doc_id"), F.col("text"), F.struct(*docs.columns).alias("whole"))
     found = identify(whole, prototypes, carry=("whole",))
     return found.where(F.col("lang_pred") != UNKNOWN).select("carried.whole.*")

@@ -38,6 +38,12 @@ def test_texts_without_letters_go(spark, docs):
     assert texts(found) == {i: t for i, t in TEXTS.items() if i not in (3, 4, 5)}
 
 
+def test_texts_stay_where_no_language_is_given(spark, docs):
+    found = pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert found.columns == docs.columns
+    assert texts(found) == {i: t for i, t in TEXTS.items() if i not in (3, 4, 5)}
+
+
 def test_one_of_each_group_of_copies_stays(spark, docs):
     found = pipeline.drop_near_duplicates(spark, docs, "")
     assert found.columns == docs.columns
