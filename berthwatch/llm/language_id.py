@@ -20,7 +20,7 @@ from .resident import resident
 
 UNKNOWN = "und"
 DIMENSIONS = 1_024
-#: Training texts used of each language, about; they are chosen by a hash of their text.
+#: Different training texts used of each language, about; they are chosen by a hash of their text.
 TRAINING_TEXTS = 2_000
 _SEED = 971
 _GAP = 0
@@ -116,17 +116,19 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           texts_per_language: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """Prototypes of the languages of a labelled table, each of length 1.
 
-    Rows with a null text or language teach nothing.  About
-    `texts_per_language` texts of each language are used.
+    Rows with a null text or language teach nothing, and copies of a text count
+    once.  About `texts_per_language` texts of each language are used, or all
+    if there are fewer.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = rows.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in different.collect()}
     if not counts:
         return {}
     whole = 1 << 30
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, max(1, min(whole, whole * texts_per_language // n)))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(whole)) < share[F.col("lang")])
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(whole)) < share[F.col("lang")]).distinct()
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundles, sums = Bundles(), {}

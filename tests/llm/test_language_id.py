@@ -38,3 +38,10 @@ def test_bundle_is_the_sum_of_bound_letter_vectors():
         want = want + np.roll(v[0], 2) * np.roll(v[1], 1) * v[2]
     got = Bundles().of(["Hi, 12 YO", ""])
     assert np.array_equal(got[0], want) and not got[1].any()
+
+
+def test_a_language_of_many_copies_is_learned(spark):
+    texts = {"aa": "one two three", "bb": "eins zwei drei", "cc": "un deux trois", "dd": "uno dos tres"}
+    rows = [(lang, text) for lang, text in texts.items() for _ in range(300)]
+    few = learn(spark.createDataFrame(rows, "lang string, text string"), texts_per_language=5)
+    assert list(few) == list(texts)
