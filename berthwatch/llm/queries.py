@@ -21,6 +21,7 @@ from .simhash import near_duplicates
 from .storage import stored
 from .substring_dedup import remove_repeats
 from .topk import highest_products
+from . import word_trie
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
@@ -65,6 +66,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", "carried.n_tokens", "carried.ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word-level tokens of each document, with digests of the ids and of their spellings."""
+    path = vocabulary("word_bpe_49k.json")
+    encoded = word_trie.encode_texts(table(spark, folder, "documents"), path)
+    return word_trie.decode_tokens(encoded, path).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     return nearest(table(spark, folder, "embeddings"), F.col("id") % 100 == 0, k=10)
