@@ -29,10 +29,10 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}
 _END = "</w>"
 #: The last symbol of a word differs from the same byte within a word by this much.
 _LAST = 256
-#: Words that one trie holds, bytes of text that are read at a time, and words and neighbours that a worker remembers.
+#: Words that one trie holds, bytes of text that are read at a time, and pieces and neighbours that a worker remembers.
 TRIE_WORDS = 50_000
-SLICE_BYTES = 4_000_000
-REMEMBERED_WORDS = 400_000
+SLICE_BYTES = 12_000_000
+REMEMBERED_PIECES = 500_000
 REMEMBERED_NEIGHBOURS = 1_000_000
 
 
@@ -48,7 +48,7 @@ def byte_letters() -> dict[str, int]:
 
 def symbols(word: str) -> str:
     """One symbol for each byte of a word; the last one is marked."""
-    data = word.encode().decode("latin-1")
+    data = word if word.isascii() else word.encode().decode("latin-1")
     return data[:-1] + chr(ord(data[-1]) + _LAST)
 
 
@@ -132,10 +132,10 @@ class WordTrie:
         for word in words:
             node, spelling = root, symbols(word)
             for symbol in spelling[:-1]:
-                following = node.get(symbol)
-                if following is None:
-                    following = node[symbol] = {}
-                node = following
+                if symbol in node:
+                    node = node[symbol]
+                else:
+                    node[symbol] = node = {}
             node[spelling[-1]] = word
         found: dict[str, bytes] = {}
         last = [-1] * 2  # the last token of the beginning that ends at each depth of the current path
@@ -168,57 +168,65 @@ class WordTrie:
         return found
 
 
-def text_encoder(data: bytes) -> Callable[[list[str]], list[bytes]]:
+def text_encoder(data: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """The encoder that `build_text_encoder` makes, kept by this worker."""
     return resident(("trie", data), lambda: build_text_encoder(data))
 
 
-def build_text_encoder(data: bytes) -> Callable[[list[str]], list[bytes]]:
-    """Encoder of lists of texts to ids as 32-bit numbers.
+def build_text_encoder(data: bytes) -> Callable[[pa.Array], pa.ListArray]:
+    """Encoder of arrays of texts, none of them null, to lists of ids.
 
-    The words that are new to it go into one trie for all texts of a list; words
-    met before are looked up.
+    The pieces of words that are new to it go into one trie for all texts of an
+    array; pieces met before are looked up.
     """
     settings = json.loads(data)
     trie = WordTrie(settings["model"])
     normalise = Tokenizer.from_buffer(data).normalizer.normalize_str
-    special = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in settings["added_tokens"]}
-    cut = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-    known: dict[bytes, bytes] = {}
-    older: dict[bytes, bytes] = {}
-
-    def learn(words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        normal = normalise(" ".join(texts)).split(" ")
-        if len(normal) != len(words):  # some hold white space beyond ASCII
-            normal = [normalise(t) for t in texts]
-        pieces = [(t,) if t.isalpha() else _PIECES.findall(t) for t in normal]
-        ids = trie.encode({p for found in pieces for p in found})
-        known.update((w, b"".join(map(ids.__getitem__, found))) for w, found in zip(words, pieces))
-
-    def encode_plain(texts: list[str]) -> list[bytes]:
+    special = {t["content"]: t["id"] for t in settings["added_tokens"]}
+    marks = "|".join(map(re.escape, special)) or "(?!)"
+    known: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+
+    def learn(pieces: set[str]) -> None:
         nonlocal known, older
-        split = [t.encode().split() for t in texts]
-        distinct = set().union(*split)
-        new = distinct.difference(known)
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known, older, new = {}, known, distinct
-        again = {w for w in new if w in older}
-        known.update((w, older[w]) for w in again)
+        new = pieces.difference(known)
+        if len(known) + len(new) > REMEMBERED_PIECES:
+            known, older, new = {}, known, pieces
+        again = {p for p in new if p in older}
+        known.update((p, older[p]) for p in again)
         rest = sorted(new - again)  # neighbours share most
         for a in range(0, len(rest), TRIE_WORDS):
-            learn(rest[a:a + TRIE_WORDS])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        marked = {i: cut.split(t) for i, t in enumerate(texts) if cut.search(t)}
-        ids = encode_plain(["" if i in marked else t for i, t in enumerate(texts)])
-        for i, parts in marked.items():  # the strings of special tokens are not part of any word
-            found, marks = encode_plain(parts), [special[m] for m in cut.findall(texts[i])]
-            ids[i] = b"".join(x for pair in zip(found, [*marks, b""]) for x in pair)
-        return ids
-
-    return encode
+            known.update(trie.encode(rest[a:a + TRIE_WORDS]))
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        normal = [w.lower() if w.isascii() else normalise(w) for w in words]
+        pieces = [w if w.isalpha() else _PIECES.findall(w) for w in normal]
+        learn({p for found in pieces for p in (found if type(found) is list else (found,))})
+        return [b"".join(map(known.__getitem__, p)) if type(p) is list else known[p] for p in pieces]
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = encode_words(words.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        tokens, begins = np.frombuffer(b"".join(ids), "<i4"), np.cumsum(lengths) - lengths
+        at = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[at])])  # of the tokens before each word
+        places = np.arange(ends[-1]) + np.repeat(begins[at] - ends[:-1], lengths[at])
+        return pa.ListArray.from_arrays(pa.array(ends[split.offsets.to_numpy()].astype(np.int32)), pa.array(tokens[places]))
+
+    def encode_marked(text: str) -> list[int]:
+        """Ids of a text that holds special tokens, whose strings are not part of any word."""
+        found = encode(pa.array(re.split(marks, text), pa.string())).to_pylist()
+        return sum((ids + [special[m]] for ids, m in zip(found, re.findall(marks, text))), []) + found[-1]
+
+    def encode_all(texts: pa.Array) -> pa.ListArray:
+        marked = pc.match_substring_regex(texts, marks) if special else pa.scalar(False)
+        if not pc.any(marked).as_py():
+            return encode(texts)
+        return pa.array([encode_marked(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+
+    return encode_all
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -234,10 +242,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         for batch in batches:
             texts = batch["text"].fill_null("")
             for a, b in slices(texts):
-                ids = encode(texts[a:b].to_pylist())
-                offsets = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch["id"][a:b], tokens], ["id", "tokens"])
+                yield pa.RecordBatch.from_arrays([batch["id"][a:b], encode(texts[a:b])], ["id", "tokens"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(

@@ -1,7 +1,7 @@
 import os
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,19 +27,19 @@ def test_any_text_is_encoded_as_the_library_does(path, library):
     texts += ["", " \n", "a" * 500, "ha" * 300, "th<|endoftext|>e <|startoftext|>", "<|END", "The the THE"]
     with open(path, "rb") as file:
         encode = word_trie.build_text_encoder(file.read())
-    ours = [np.frombuffer(ids, "<i4").tolist() for ids in encode(texts)]
+    ours = encode(pa.array(texts)).to_pylist()
     assert ours == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(encode([t])[0], "<i4").tolist() for t in texts[:50]] == ours[:50]
+    assert [encode(pa.array([t])).to_pylist()[0] for t in texts[:50]] == ours[:50]
 
 
 def test_words_are_encoded_again_once_forgotten(path, library, monkeypatch):
-    monkeypatch.setattr(word_trie, "REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(word_trie, "REMEMBERED_PIECES", 5)
     monkeypatch.setattr(word_trie, "TRIE_WORDS", 2)
     monkeypatch.setattr(word_trie, "REMEMBERED_NEIGHBOURS", 3)
     with open(path, "rb") as file:
         encode = word_trie.build_text_encoder(file.read())
     for text in ("one two three", "three four five six seven", "one two nine", "six seven one"):
-        assert np.frombuffer(encode([text])[0], "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert encode(pa.array([text])).to_pylist()[0] == library.encode(text, add_special_tokens=False).ids
 
 
 def test_job_matches_the_library_for_every_row(spark, documents, library, tmp_path):
