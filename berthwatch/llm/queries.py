@@ -15,12 +15,14 @@ from .language_id import identify, learn
 from .licenses import find_licenses
 from .nearest import nearest
 from .packing import pack, token_pieces
+from .periodic_runs import find_runs
 from .secrets import find_secrets
 from .sharding import shard_rows
 from .simhash import near_duplicates
 from .storage import stored
 from .substring_dedup import remove_repeats
 from .topk import highest_products
+from .turn_repair import Repair, text_digests
 from . import word_trie
 
 SEQUENCE_TOKENS = 4096
@@ -122,3 +124,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and the smallest id among its near duplicates."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of 12 periodic words or more, the longest of them, and digests of all runs and of the collapsed text."""
+    found = find_runs(docs, min_words=12)
+    # The longest run; of equal ones the first, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(
+        ",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string"))), "\n")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("(1000 * longest.length) div (-longest.period)").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for every id in `conversations`."""
+    repair = Repair(turns)
+    parts = [repair.counts, repair.edits, text_digests(repair.turns), conversations.select(F.col("conv_id").cast("long"))]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    number = lambda c: F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
+    return rows.groupBy("conv_id").agg(
+        *map(number, ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
+        F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+        F.coalesce(F.max("repaired_sha256"), F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
