@@ -31,9 +31,9 @@ _END = "</w>"
 _LAST = 256
 #: Words that one trie holds, bytes of text that are read at a time, and pieces and neighbours that a worker remembers.
 TRIE_WORDS = 50_000
-SLICE_BYTES = 12_000_000
-REMEMBERED_PIECES = 500_000
-REMEMBERED_NEIGHBOURS = 1_000_000
+SLICE_BYTES = 4_000_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_NEIGHBOURS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -212,7 +212,7 @@ def build_text_encoder(data: bytes) -> Callable[[pa.Array], pa.ListArray]:
         tokens, begins = np.frombuffer(b"".join(ids), "<i4"), np.cumsum(lengths) - lengths
         at = words.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(lengths[at])])  # of the tokens before each word
-        places = np.arange(ends[-1]) + np.repeat(begins[at] - ends[:-1], lengths[at])
+        places = np.arange(ends[-1], dtype=np.int32) + np.repeat((begins[at] - ends[:-1]).astype(np.int32), lengths[at])
         return pa.ListArray.from_arrays(pa.array(ends[split.offsets.to_numpy()].astype(np.int32)), pa.array(tokens[places]))
 
     def encode_marked(text: str) -> list[int]:
@@ -241,7 +241,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         encode = text_encoder(data.value)
         for batch in batches:
             texts = batch["text"].fill_null("")
-            for a, b in slices(texts):
+            for a, b in slices(pc.binary_length(texts)):
                 yield pa.RecordBatch.from_arrays([batch["id"][a:b], encode(texts[a:b])], ["id", "tokens"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -249,9 +249,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         over_batches, f"id {source.schema['id'].dataType.simpleString()}, tokens array<int>").withColumnRenamed("id", id_col)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Neighbouring slices of texts of about SLICE_BYTES, one text at least."""
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+def slices(sizes: pa.Array) -> Iterator[tuple[int, int]]:
+    """Neighbouring slices of rows of about SLICE_BYTES, one row at least."""
+    sizes = np.cumsum(sizes.to_numpy(zero_copy_only=False))
     begin = 0
     while begin < len(sizes):
         done = sizes[begin - 1] if begin else 0
@@ -271,9 +271,11 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling = resident(("spellings", data.value), lambda: spellings(data.value)).get
         for batch in batches:
-            texts = [None if not ids.is_valid else " ".join(filter(None, map(spelling, ids.values.to_numpy().tolist())))
-                     for ids in batch["tokens"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "tokens", "text"])
+            for a, b in slices(pc.multiply(pc.list_value_length(batch["tokens"]).fill_null(0), 4)):
+                part = batch[a:b]
+                texts = [" ".join(filter(None, map(spelling, ids.values.to_numpy().tolist()))) if ids.is_valid else None
+                         for ids in part["tokens"]]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "tokens", "text"])
 
     source = encoded.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens"))
     return source.mapInArrow(
