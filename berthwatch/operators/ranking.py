@@ -62,3 +62,19 @@ def group_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if next_col is not None:
         joined = joined.withColumn(next_col, F.coalesce(F.col("_next_local"), F.col("_next_bucket_first")))
     return joined.drop("_bucket", "_local", "_offset", "_next_local", "_next_bucket_first")
+
+
+def group_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+               carried: Sequence[str], out: str) -> DataFrame:
+    """Add `out`: a struct of the following row's `order` and `carried` columns within each group.
+
+    Split like `group_row_number`: the last row of a bucket takes the first row of the
+    group's next bucket.  NULL on a group's last row.
+    """
+    keyed = df.withColumns({"_bucket": bucket, "_row": F.struct(*order, *carried)})
+    part = [*keys, "_bucket"]
+    local = keyed.withColumn("_next", F.lead("_row").over(Window.partitionBy(*part).orderBy(*order)))
+    firsts = keyed.groupBy(*part).agg(F.min("_row").alias("_first"))
+    later = firsts.select(*part, F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_later"))
+    return (local.join(later, part).withColumn(out, F.coalesce("_next", "_later"))
+            .drop("_bucket", "_row", "_next", "_later"))

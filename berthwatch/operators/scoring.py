@@ -159,7 +159,36 @@ def score_inputs(staged: DataFrame, stays: DataFrame, ports: DataFrame, as_of: d
     if first_hour is not None:
         start = F.when(start.isNotNull(), F.greatest(start, first_hour))  # nothing staged: no grid
     grid = score_grid(ports, start, as_of)
-    active = active_vessels_per_hour(grid, stays, start, as_of)
+    return assemble_hourly(grid, active_vessels_per_hour(grid, stays, start, as_of), staged, stays, ports, as_of, days)
+
+
+def recent_score_inputs(events: DataFrame, stays: DataFrame, ports: DataFrame, occupancy: DataFrame,
+                        first: datetime, as_of: datetime, days: int = config.BASELINE_DAYS) -> DataFrame:
+    """Score inputs from the hour `first` on, given each port's active vessels in that hour.
+
+    `events` and `stays` need only hold what these hours and the baseline depend on:
+    events from `first` or the start of the baseline on, and stays that begin or end
+    after `first`.  Equal to `score_inputs` over all events and stays.
+    """
+    start = tfn.ts_lit(first)
+    grid = score_grid(ports, start, as_of)
+    bounds = active_hour_bounds(stays)
+    opens = bounds.select("port_code", F.col("first_hour").alias("delta_hour"), F.lit(1).alias("delta"))
+    closes = bounds.select("port_code", (F.col("last_hour") + one_hour()).alias("delta_hour"), F.lit(-1).alias("delta"))
+    changes = opens.unionByName(closes).where(F.col("delta_hour") > start)
+    present = occupancy.select("port_code", start.alias("delta_hour"), F.col("active_vessels").alias("delta"))
+    deltas = (changes.unionByName(present).groupBy("port_code", F.col("delta_hour").alias("score_hour"))
+              .agg(F.sum("delta").alias("delta")))
+    running = Window.partitionBy("port_code").orderBy("score_hour").rowsBetween(Window.unboundedPreceding, 0)
+    active = (grid.join(deltas, ["port_code", "score_hour"], "left")
+              .select("port_code", "score_hour", F.coalesce("delta", F.lit(0)).alias("delta"))
+              .select("port_code", "score_hour", F.sum("delta").over(running).cast("int").alias("active_vessels")))
+    return assemble_hourly(grid, active, events, stays, ports, as_of, days)
+
+
+def assemble_hourly(grid: DataFrame, active: DataFrame, staged: DataFrame, stays: DataFrame, ports: DataFrame,
+                    as_of: datetime, days: int) -> DataFrame:
+    """The grid with occupancy, traffic, waits and baselines, zero-filled."""
     counts = hourly_event_counts(staged)
     waits = hourly_wait_sums(stays)
     baseline = arrival_baseline(counts, ports, as_of, days)

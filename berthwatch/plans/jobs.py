@@ -8,7 +8,7 @@ below the session's shared folder before returning it.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import config, schemas
 from ..functions import time as tfn
 from ..operators import (alerts, approx, constraints, dashboard, distribution, history, monitoring, quality,
-                         scoring, staging, stays)
+                         reports, scoring, staging, stays)
 from ..session import configure, new_run_dir
 from ..sources import ports as ports_dim
 from ..sources.tables import Warehouse, scan_table
@@ -292,6 +292,16 @@ def constraint_violations(spark: SparkSession, source_dir: str, as_of: datetime
     return violations
 
 
+def stored_table_violations(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every row of the staged, stay and score tables that breaks a rule of its table."""
+    m = _model(spark, source_dir, as_of)
+    found = None
+    for name, rows in (("staged_events", m.staged), ("stays", m.stays), ("scores", m.scores)):
+        broken = constraints.stored_violations(rows, name, m.ports)
+        found = broken if found is None else found.unionByName(broken)
+    return found
+
+
 # ---------------------------------------------------------------- distribution, history, sketches
 
 def score_distribution(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -407,3 +417,41 @@ def berth_overlaps(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF
     """Periods in which two or more stays occupy the same berth at once."""
     m = _model(spark, source_dir, as_of)
     return monitoring.berth_overlaps(m.stays, m.as_of)
+
+
+# ---------------------------------------------------------------- reports
+
+def congestion_incidents(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each port's spells of congestion, with when they were first alerted and delivered."""
+    m = _model(spark, source_dir, as_of)
+    return reports.congestion_incidents(m.scores, _log(spark, source_dir),
+                                        scan_table(spark, source_dir, "delivery_receipts"), m.as_of)
+
+
+def weekly_port_report(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Traffic, delays and congestion of each port and week."""
+    m = _model(spark, source_dir, as_of)
+    return reports.weekly_port_report(m.scores, m.stays, m.as_of)
+
+
+def port_to_port_traffic(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Voyages and travel times between each two ports."""
+    return reports.port_to_port_traffic(_model(spark, source_dir, as_of).stays)
+
+
+def delay_breakdown(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Delays by port, cargo type and shipping line, with all subtotals."""
+    return reports.delay_breakdown(_model(spark, source_dir, as_of).stays)
+
+
+def missing_movements(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Arrivals and departures that must have happened but were never reported."""
+    return reports.missing_movements(_model(spark, source_dir, as_of).staged)
+
+
+def occupancy_forecast(spark: SparkSession, source_dir: str,
+                       as_of: datetime = AS_OF - timedelta(days=1)) -> DataFrame:
+    """Vessels expected in each port in each of the next 24 hours, from what is known at the run time."""
+    m = _model(spark, source_dir, as_of)
+    active = scoring.active_vessels_per_hour(m.grid, m.stays, m.grid_start, m.as_of)
+    return reports.occupancy_forecast(active, m.ports, m.as_of)

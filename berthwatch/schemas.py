@@ -147,3 +147,10 @@ SOURCE_TABLES = {
     "alert_log": ALERT_LOG,
     "delivery_receipts": DELIVERY_RECEIPTS,
 }
+
+# Tables that the models are stored in, by name.
+STORED_TABLES = {
+    "staged_events": STAGED_EVENTS,
+    "stays": STAYS,
+    "scores": SCORES,
+}
