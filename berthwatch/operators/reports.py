@@ -13,6 +13,7 @@ from ..functions import time as tfn
 from .ranking import group_next, group_row_number
 
 FORECAST_HOURS = 24
+RECENT_HOURS = 3
 
 
 def congestion_incidents(scores: DataFrame, alert_log: DataFrame, receipts: DataFrame, as_of: datetime,
@@ -147,12 +148,13 @@ def missing_movements(staged: DataFrame) -> DataFrame:
 def occupancy_forecast(active: DataFrame, ports: DataFrame, as_of: datetime, hours: int = FORECAST_HOURS) -> DataFrame:
     """Vessels expected in each port in each hour after the run hour.
 
-    The last day's mean says how full a port is now; it already holds vessels whose
-    departure was never reported, which older means lack.  0 where nothing is known.
+    The mean of the last RECENT_HOURS says how full a port is now; it already holds
+    vessels whose departure was never reported, which means over longer spans lack.
+    0 where nothing is known.
     """
     now = tfn.ts_lit(tfn.hour_start(as_of))
-    day = active.where(F.col("score_hour") > now - F.expr("INTERVAL 24 HOURS"))
-    level = day.groupBy("port_code").agg(F.avg("active_vessels").alias("level"))
+    recent = active.where(F.col("score_hour") > now - F.make_dt_interval(hours=F.lit(RECENT_HOURS)))
+    level = recent.groupBy("port_code").agg(F.avg("active_vessels").alias("level"))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(hours)))
     return (ports.select("port_code", F.col("berth_count").alias("berth_capacity"), ahead.alias("ahead"))
             .join(level, "port_code", "left")

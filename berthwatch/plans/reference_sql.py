@@ -595,3 +595,88 @@ swept AS (
 )""", """
 SELECT port_code, berth_id, t AS overlap_start, t_next AS overlap_end, CAST(vessels AS INTEGER) AS vessels
 FROM swept WHERE vessels >= 2 AND t_next > t""")
+
+
+STORED_TABLE_VIOLATIONS = _with(SCORES_CTE, " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {row_id} AS row_id, '{rule}' AS rule FROM {table} t WHERE {broken}"
+    for table, name, row_id, columns in (
+        ("staged", "staged_events", "event_id",
+         "event_id vessel_name imo_number port_code berth_id event_type cargo_type gross_tonnage draft_meters "
+         "expected_duration_hrs event_timestamp ingested_at event_date event_hour is_peak_hour staged_at"),
+        ("stays", "stays", "arrival_event_id",
+         "turnaround_id arrival_event_id imo_number vessel_name port_code berth_id cargo_type expected_duration_hrs "
+         "arrived_at computed_at"),
+        ("scores", "scores", "port_code || ' ' || strftime(score_hour, '%Y-%m-%d %H')",
+         "port_code score_hour congestion_score congestion_level"))
+    for rule, broken in [(f"not_null:{c}", f"{c} IS NULL") for c in columns.split()]
+    + [(f"length:{c}", f"length({c}) > {n}") for c, n in (
+        ("vessel_name", 120), ("imo_number", 20), ("port_code", 5), ("event_type", 15), ("cargo_type", 20))
+       if c in columns.split()]
+    + [(f"length:{c}", f"length({c}) > {n}") for c, n in (("shipping_line", 80),) if table != "scores"]
+    + [("foreign_key:port_code", "port_code IS NOT NULL AND port_code NOT IN (SELECT port_code FROM ports)")]
+    + ([("range:congestion_score", "congestion_score NOT BETWEEN 0 AND 100")] if table == "scores" else [])
+).replace("'staged' AS table_name", "'staged_events' AS table_name"))
+
+CONGESTION_INCIDENTS = _with(SCORES_CTE, f"""
+SELECT port_code, started_at, CASE WHEN last_end <= {H} THEN last_end END AS ended_at, hours, peak_score,
+       (SELECT count(*) FROM alert_log l WHERE l.port_code = i.port_code AND l.triggered_at >= started_at
+        AND l.triggered_at < last_end AND l.triggered_at <= {A}) AS alerts,
+       (SELECT min(triggered_at) FROM alert_log l WHERE l.port_code = i.port_code AND l.triggered_at >= started_at
+        AND l.triggered_at < last_end AND l.triggered_at <= {A}) AS first_alert_at,
+       (SELECT min(attempted_at) FROM alert_log l JOIN delivery_receipts r ON r.alert_id = l.alert_id
+        WHERE l.port_code = i.port_code AND l.triggered_at >= started_at AND l.triggered_at < last_end
+          AND l.triggered_at <= {A} AND r.status = 'delivered' AND r.attempted_at <= {A}) AS delivered_at
+FROM (SELECT port_code, min(score_hour) AS started_at, max(score_hour) + INTERVAL 1 HOUR AS last_end,
+             count(*) AS hours, max(congestion_score) AS peak_score
+      FROM (SELECT *, sum(CASE WHEN before = score_hour - INTERVAL 1 HOUR THEN 0 ELSE 1 END)
+                      OVER (PARTITION BY port_code ORDER BY score_hour) AS run
+            FROM (SELECT *, lag(score_hour) OVER (PARTITION BY port_code ORDER BY score_hour) AS before
+                  FROM scores WHERE congestion_score >= 75))
+      GROUP BY port_code, run) i""")
+
+WEEKLY_PORT_REPORT = _with(SCORES_CTE, f"""
+SELECT w.port_code, CAST(w.week AS DATE) AS week_start, arrivals, departures, coalesce(closed, 0) AS closed_stays,
+       CAST(CAST({_round_half_away("1000 * delayed", "closed")} AS DECIMAL(38,0)) * 0.1 AS DECIMAL(5,1)) AS delay_rate_pct,
+       mean_score, mean_score - lag(mean_score) OVER (PARTITION BY w.port_code ORDER BY w.week) AS score_change, high_hours
+FROM (SELECT port_code, date_trunc('week', score_hour) AS week, sum(arrivals_count) AS arrivals,
+             sum(departures_count) AS departures, count(*) FILTER (WHERE congestion_score >= 60) AS high_hours,
+             {_hundredths_to_decimal(_round_half_away("sum(CAST(congestion_score * 100 AS BIGINT))", "count(*)"))} AS mean_score
+      FROM scores GROUP BY 1, 2) w
+LEFT JOIN (SELECT port_code, date_trunc('week', arrived_at) AS week, count(*) AS closed,
+                  count(*) FILTER (WHERE is_delayed) AS delayed
+           FROM stays WHERE departed_at IS NOT NULL AND arrived_at < {H} + INTERVAL 1 HOUR GROUP BY 1, 2) s
+  ON s.port_code = w.port_code AND s.week = w.week""")
+
+PORT_TO_PORT_TRAFFIC = _with(STAYS_CTE, f"""
+SELECT from_port, to_port, count(*) AS voyages, count(DISTINCT imo_number) AS vessels,
+       {_hundredths_to_decimal(_round_half_away("sum(us)", "count(*) * 36000000"))} AS mean_hours,
+       {_hundredths_to_decimal(_round_half_away(
+           "CAST(list_sort(list(us))[(count(*) + 1) // 2] + list_sort(list(us))[count(*) // 2 + 1] AS BIGINT)",
+           "72000000"))} AS median_hours
+FROM (SELECT imo_number, port_code AS from_port, lead(port_code) OVER v AS to_port, departed_at,
+             lead(arrived_at) OVER v AS next_at, epoch_us(lead(arrived_at) OVER v) - epoch_us(departed_at) AS us
+      FROM stays WINDOW v AS (PARTITION BY imo_number ORDER BY arrived_at, arrival_event_id))
+WHERE to_port <> from_port AND departed_at <= next_at GROUP BY 1, 2""")
+
+DELAY_BREAKDOWN = _with(STAYS_CTE, " UNION ALL ".join(f"""
+SELECT '{"+".join(by) or "all"}' AS grouped_by,
+       {", ".join((c if c in by else "NULL") + f" AS {c}" for c in ("port_code", "cargo_type", "shipping_line"))},
+       count(*) AS closed_stays, count(*) FILTER (WHERE is_delayed) AS delayed_stays,
+       CAST(CAST({_round_half_away("1000 * count(*) FILTER (WHERE is_delayed)", "count(*)")} AS DECIMAL(38,0)) * 0.1
+            AS DECIMAL(5,1)) AS delay_rate_pct,
+       CAST(coalesce(sum(delay_hrs) FILTER (WHERE is_delayed), 0) AS DECIMAL(18,2)) AS total_delay_hrs
+FROM stays WHERE departed_at IS NOT NULL {"GROUP BY " + ", ".join(by) if by else "HAVING count(*) > 0"}"""
+    for by in ([c for c, used in zip(("port_code", "cargo_type", "shipping_line"), flags) if used]
+               for flags in ((a, b, c) for a in (0, 1) for b in (0, 1) for c in (0, 1)))))
+
+MISSING_MOVEMENTS = _with(STAGED_CTE, """
+, pairs AS (
+    SELECT a.*, lead(event_id) OVER v AS id2, lead(event_type) OVER v AS type2, lead(port_code) OVER v AS port2,
+           lead(event_timestamp) OVER v AS time2
+    FROM staged a WINDOW v AS (PARTITION BY imo_number ORDER BY event_timestamp, event_id))
+SELECT imo_number, port_code, 'DEPARTURE' AS event_type, event_id AS after_event_id, event_timestamp AS after_time,
+       id2 AS before_event_id, time2 AS before_time
+FROM pairs WHERE id2 IS NOT NULL AND event_type = 'ARRIVAL' AND NOT (type2 = 'DEPARTURE' AND port2 = port_code)
+UNION ALL
+SELECT imo_number, port2, 'ARRIVAL', event_id, event_timestamp, id2, time2
+FROM pairs WHERE type2 = 'DEPARTURE' AND NOT (event_type = 'ARRIVAL' AND port2 = port_code)""")

@@ -24,7 +24,8 @@ EXACT_JOBS = [
     "snapshot_level_history", "level_dwell_hours", "detect_breaches", "suppress_repeat_alerts",
     "alert_messages", "alert_check_run", "alert_outbox", "mark_alerts_notified", "full_refresh_run",
     "load_port_dimension", "late_arrival_profile", "delivery_channel_stats",
-    "berth_overlaps",
+    "berth_overlaps", "stored_table_violations", "congestion_incidents", "weekly_port_report",
+    "port_to_port_traffic", "delay_breakdown", "missing_movements",
 ]
 
 
