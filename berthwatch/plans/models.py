@@ -8,6 +8,8 @@ columns and partitions it needs.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from datetime import datetime
 from functools import cached_property
 
@@ -15,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .. import config, schemas
+from .. import __version__, config, schemas
 from ..functions import time as tfn
 from ..operators import scoring, staging, stays
-from ..session import configure, new_run_dir
-from ..sources.tables import Warehouse, scan_table
+from ..session import configure, new_run_dir, shared_dir
+from ..sources.tables import Warehouse, scan_table, source_path
 
 STAGED = "staged_events"
 STAYS = "stays"
@@ -48,7 +50,8 @@ class CongestionModel:
 
     def __init__(self, spark: SparkSession, raw: DataFrame, ports: DataFrame,
                  as_of: datetime = config.DEFAULT_AS_OF, warehouse: Warehouse | None = None,
-                 tz: str = config.LOCAL_TZ):
+                 tz: str = config.LOCAL_TZ, shared: Warehouse | None = None):
+        """The models go to `warehouse`, unless `shared` is given: what that holds is read, not built."""
         configure(spark)
         self.spark = spark
         self.raw = raw
@@ -56,6 +59,11 @@ class CongestionModel:
         self.as_of = tfn.as_utc(as_of)
         self.tz = tz
         self.warehouse = warehouse or Warehouse(spark, new_run_dir(spark, "models"))
+        self.tables = shared or self.warehouse
+        self.reuse = shared is not None
+
+    def _stored(self, name: str, schema: T.StructType) -> DataFrame | None:
+        return self.tables.read(name, schema) if self.reuse and self.tables.exists(name) else None
 
     @classmethod
     def from_source(cls, spark: SparkSession, source_dir: str,
@@ -71,11 +79,13 @@ class CongestionModel:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return write_staged(self.warehouse, staging.stage_events(self.raw, self.as_of, self.tz))
+        found = self._stored(STAGED, schemas.STAGED_EVENTS)
+        return found if found is not None else write_staged(self.tables, staging.stage_events(self.raw, self.as_of, self.tz))
 
     @cached_property
     def stays(self) -> DataFrame:
-        return write_stays(self.warehouse, stays.build_stays(self.staged, self.as_of))
+        found = self._stored(STAYS, schemas.STAYS)
+        return found if found is not None else write_stays(self.tables, stays.build_stays(self.staged, self.as_of))
 
     @cached_property
     def score_inputs(self) -> DataFrame:
@@ -83,13 +93,16 @@ class CongestionModel:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return write_scores(self.warehouse, scoring.scores_from_inputs(self.score_inputs, self.as_of))
+        found = self._stored(SCORES, schemas.SCORES)
+        if found is not None:
+            return found
+        return write_scores(self.tables, scoring.scores_from_inputs(self.score_inputs, self.as_of))
 
     @cached_property
     def scores_by_date(self) -> DataFrame:
         """The stored scores with their date partition column, for pruned time-sliced reads."""
         self.scores
-        return self.warehouse.read(SCORES, schemas.SCORES, keep=[T.StructField("score_date", T.DateType())])
+        return self.tables.read(SCORES, schemas.SCORES, keep=[T.StructField("score_date", T.DateType())])
 
     @cached_property
     def grid_start(self):
@@ -100,42 +113,47 @@ class CongestionModel:
         return scoring.score_grid(self.ports, self.grid_start, self.as_of)
 
 
-# Models already stored in this process, by (session, inputs, run time).
-_STORED: dict[tuple, CongestionModel] = {}
+# Models opened by this process, by session, folder of stored tables and run time.
+_OPENED: dict[tuple, CongestionModel] = {}
+# Part of the folder names; a new one makes every job build its models anew.
+_generation = ""
 
 
-def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
-    """Identity of the source files: path, size and modification time of every file of each table."""
+def _fingerprint(spark: SparkSession, source_dir: str) -> list[tuple]:
+    """What tells one state of the source tables from another: size, number of files and time of each."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in ("vessel_events", "ports"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        path = jvm.org.apache.hadoop.fs.Path(source_path(source_dir, name))
         fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(parts))
+        whole = fs.getContentSummary(path)
+        parts.append((str(path), whole.getLength(), whole.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return parts
 
 
 def models_for(spark: SparkSession, source_dir: str, as_of: datetime = config.DEFAULT_AS_OF,
                rebuild: bool = False) -> CongestionModel:
     """Models of a source folder at a run time.
 
-    Stored models are reused while the source files are unchanged, the way
-    dashboard reads use the tables the last refresh wrote; `rebuild` always
-    builds and stores them anew.
+    Their tables lie in a folder of the shared folder that is named for the state of
+    the source tables and the run time, so any process with the same shared folder
+    reads what an earlier one stored, the way a dashboard uses the tables of the last
+    refresh.  `rebuild` builds and stores them anew.
     """
     configure(spark)
-    key = (id(spark), _fingerprint(spark, source_dir), tfn.as_utc(as_of))
-    if not rebuild and key in _STORED:
-        return _STORED[key]
-    model = CongestionModel.from_source(spark, source_dir, as_of)
-    _STORED[key] = model
-    return model
+    as_of = tfn.as_utc(as_of)
+    state = repr((_fingerprint(spark, source_dir), as_of, __version__, _generation))
+    root = f"{shared_dir(spark)}/berthwatch/models-{hashlib.sha256(state.encode()).hexdigest()[:24]}"
+    key = (id(spark), root)
+    if rebuild or key not in _OPENED:
+        _OPENED[key] = CongestionModel.from_source(spark, source_dir, as_of, shared=Warehouse(spark, root))
+        _OPENED[key].reuse = not rebuild
+    return _OPENED[key]
 
 
 def forget_stored_models() -> None:
-    """Drop the in-process registry, so the next job builds its models anew."""
-    _STORED.clear()
+    """Make this process build the models of its next jobs anew."""
+    global _generation
+    _OPENED.clear()
+    _generation = uuid.uuid4().hex

@@ -62,3 +62,17 @@ def test_second_alert_check_in_the_same_hour_appends_nothing(spark, data_root):
         os.path.join(source, "alert_log.parquet")))
     again = alert_store.run_alert_check(log, m.scores, m.ports, later, threshold=60)
     assert again.count() == 0
+
+
+def test_models_stored_by_another_process_are_read(spark, data_root, monkeypatch):
+    from berthwatch.operators import staging
+    from berthwatch.plans import models
+    source = os.path.join(data_root, "sf0.001")
+    first = jobs.visit_ranks(spark, source).count()
+    monkeypatch.setattr(models, "_OPENED", {})  # as in a process that has just started
+
+    def fail(*args):
+        raise AssertionError("built again")
+
+    monkeypatch.setattr(staging, "stage_events", fail)
+    assert jobs.visit_ranks(spark, source).count() == first
