@@ -7,16 +7,19 @@ latest stored one on.  It writes only the days that change and returns what chan
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config, schemas
 from ..functions import time as tfn
 from ..operators import scoring, staging, stays
 from ..operators.constraints import stored_violations
 from ..sources.store import PART, Change, StoredTable, TableStore
+from . import incremental
 from .models import CongestionModel
 
 
@@ -27,12 +30,16 @@ def _table(name: str, part, **options) -> StoredTable:
 STAGED = _table("staged_events", lambda: F.col("event_date"), stamped=("staged_at",))
 STAYS = _table("stays", lambda: tfn.utc_date(F.col("arrived_at")))
 SCORES = _table("scores", lambda: tfn.utc_date(F.col("score_hour")))
+RAW = StoredTable("raw_events", schemas.RAW_EVENTS, lambda: tfn.utc_date(F.col("ingested_at")))
+LATE = StoredTable("late_events", T.StructType([*schemas.RAW_EVENTS.fields, T.StructField("found_at", T.TimestampType())]),
+                   lambda: tfn.utc_date(F.col("found_at")))
 
-def store_models(store: TableStore, model: CongestionModel, strict: bool = False) -> dict:
+def store_models(store: TableStore, model: CongestionModel, strict: bool = False,
+                 tables: Iterable[str] = ("staged", "stays", "scores")) -> dict:
     """Put fully built models in place of whatever the store holds; one commit."""
     change = store.change()
-    for table, rows in ((STAGED, model.staged), (STAYS, model.stays), (SCORES, model.scores)):
-        change.replace(table, rows, strict=strict)
+    for name in tables:
+        change.replace({"staged": STAGED, "stays": STAYS, "scores": SCORES}[name], getattr(model, name), strict=strict)
     change.stamp(STAGED, staged_at=model.as_of)
     return change.commit(as_of=model.as_of.isoformat())
 
@@ -80,6 +87,23 @@ def refresh(store: TableStore, raw: DataFrame, ports: DataFrame, as_of: datetime
     return found
 
 
+def stage_past_mark(store: TableStore, raw: DataFrame, as_of: datetime, cursor: str = "event_timestamp",
+                    tz: str = config.LOCAL_TZ) -> DataFrame:
+    """Stage raw rows past the stored table's high-water mark; returns the staged table.
+
+    The mark is the greatest stored value of `cursor`, event or load time.  Rows that
+    an event-time mark skips are added to the late events.  Days that hold a replaced
+    event are written anew; every other day keeps its files.
+    """
+    change = store.change()
+    run = incremental.incremental_staging(raw, change.read(STAGED), as_of, cursor, tz)
+    change.upsert(STAGED, change.keep(run.candidates, "candidates"), ["event_id"])
+    change.append(LATE, run.late.withColumn("found_at", tfn.ts_lit(as_of)))
+    change.stamp(STAGED, staged_at=tfn.as_utc(as_of))
+    change.commit(as_of=tfn.as_utc(as_of).isoformat())
+    return store.read(STAGED)
+
+
 def newly_loaded(change: Change, raw: DataFrame, as_of: datetime) -> DataFrame:
     """Raw rows loaded since the run that the stored tables stem from."""
     done, loaded = last_run(change.base), staging.loaded_by(raw, as_of)
@@ -87,15 +111,17 @@ def newly_loaded(change: Change, raw: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def apply_events(change: Change, loaded: DataFrame, ports: DataFrame, as_of: datetime, tz: str = config.LOCAL_TZ,
-                 days: int = config.BASELINE_DAYS, strict: bool = False) -> DataFrame:
+                 days: int = config.BASELINE_DAYS, strict: bool = False, restamp: bool = False) -> DataFrame:
     """Stage new raw rows and update the stays and scores that depend on them, without a commit.
 
-    With `strict`, rows that break a rule of their table refuse the whole change.
+    With `strict`, rows that break a rule of their table refuse the whole change.  With
+    `restamp`, rows that were computed again but came out the same are stored and
+    counted as well, with the new run time.
     """
     as_of = tfn.as_utc(as_of)
     fresh = _stage_new(change, loaded, as_of, tz, strict)
-    moved = _pair_again(change, fresh, as_of, strict)
-    scored = _score_again(change, ports, moved, as_of, days, strict)
+    moved = _pair_again(change, fresh, as_of, strict, restamp)
+    scored = _score_again(change, ports, moved, as_of, days, strict, restamp)
     change.stamp(STAGED, staged_at=as_of)
     found = None
     for table, rows in ((STAGED, fresh.withColumn("stored", F.lit(False))), (STAYS, moved), (SCORES, scored)):
@@ -114,7 +140,7 @@ def _stage_new(change: Change, loaded: DataFrame, as_of: datetime, tz: str, stri
     return fresh
 
 
-def _pair_again(change: Change, fresh: DataFrame, as_of: datetime, strict: bool) -> DataFrame:
+def _pair_again(change: Change, fresh: DataFrame, as_of: datetime, strict: bool, restamp: bool) -> DataFrame:
     """Rebuild the stays of every vessel and port with a new event, and store those that changed.
 
     Returns the changed stays, each with `stored` (whether it existed) and the
@@ -127,13 +153,14 @@ def _pair_again(change: Change, fresh: DataFrame, as_of: datetime, strict: bool)
     joined = rebuilt.alias("new").join(before.alias("old"), F.col("new.arrival_event_id") == F.col("old.arrival_event_id"), "left")
     stored = F.col("old.arrival_event_id").isNotNull()
     moved = change.keep(
-        joined.where(~stored | differs("new", "old", schemas.STAYS, ("turnaround_id", "computed_at")))
+        joined.where(F.lit(restamp) | ~stored | differs("new", "old", schemas.STAYS, ("turnaround_id", "computed_at")))
         .select("new.*", stored.alias("stored"), F.col("old.departed_at").alias("departed_before")), "changed-stays")
     change.upsert(STAYS, moved.select(*schemas.STAYS.fieldNames()), ["arrival_event_id"], strict)
     return moved
 
 
-def _score_again(change: Change, ports: DataFrame, moved: DataFrame, as_of: datetime, days: int, strict: bool) -> DataFrame:
+def _score_again(change: Change, ports: DataFrame, moved: DataFrame, as_of: datetime, days: int, strict: bool,
+                 restamp: bool) -> DataFrame:
     """Score the hours from the latest stored one through the run hour, and store the changed rows.
 
     Reads only recent events and stays: the vessels in port at the first hour are
@@ -157,7 +184,7 @@ def _score_again(change: Change, ports: DataFrame, moved: DataFrame, as_of: date
     stored = F.col("old.port_code").isNotNull()
     scored = change.keep(
         rows.alias("new").join(last.alias("old"), keys, "left")
-        .where(~stored | differs("new", "old", schemas.SCORES, ("score_id", "computed_at")))
+        .where(F.lit(restamp) | ~stored | differs("new", "old", schemas.SCORES, ("score_id", "computed_at")))
         .select("new.*", stored.alias("stored")), "changed-scores")
     change.upsert(SCORES, scored.select(*schemas.SCORES.fieldNames()), ["port_code", "score_hour"], strict)
     return scored

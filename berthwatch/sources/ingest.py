@@ -13,6 +13,8 @@ a sequential process; here it is resolved for all batches at once:
   id first accepted earlier is refused, and one that is the earliest open
   carrier of all its ids is accepted.  Rounds follow chains of batches
   sharing ids, which are short, and never pair batches up with each other.
+  Only ids that several batches carry take part; a batch without such ids is
+  accepted at once.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import config, schemas
 from ..operators.constraints import row_rules
+from .defaults import apply_defaults
 from .tables import Warehouse, conform
 
 PAYLOAD_NOT_NULL = [f.name for f in schemas.EVENT_BATCH.fields if f.name != "shipping_line"]
@@ -56,10 +59,14 @@ def resolve_batches(batches: DataFrame, ports: DataFrame, batch_col: str = "wind
     if stored_ids is not None:
         clash = batches.join(stored_ids.select("event_id").distinct(), "event_id", "left_semi").select(batch_col)
         refused = refused.unionByName(clash).distinct()
-    carriers = (batches.join(refused, batch_col, "left_anti")
-                .select("event_id", batch_col).distinct().checkpoint(eager=True))
+    open_ids = batches.join(refused, batch_col, "left_anti").select("event_id", batch_col).distinct()
+    shared = (open_ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("_batches"))
+              .filter(F.col("_batches") > 1).select("event_id"))
+    carriers = open_ids.join(shared, "event_id", "left_semi").checkpoint(eager=True)
     status = (sizes.join(refused.withColumn("_refused", F.lit(True)), batch_col, "left")
-              .select(batch_col, F.when(F.col("_refused"), F.lit("refused")).otherwise(F.lit("open")).alias("status")))
+              .join(carriers.select(batch_col).distinct().withColumn("_shares", F.lit(True)), batch_col, "left")
+              .select(batch_col, F.when(F.col("_refused"), F.lit("refused")).when(F.col("_shares"), F.lit("open"))
+                      .otherwise(F.lit("accepted")).alias("status")))
     status = status.checkpoint(eager=True)
     left = status.filter(F.col("status") == "open").count()
     while left:
@@ -94,7 +101,7 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame, ports: DataFrame,
     stored = warehouse.read_appended(RAW_EVENTS, schemas.RAW_EVENTS)
     outcome = resolve_batches(batches, ports, batch_col, stored_ids=stored)
     accepted = outcome.filter(F.col("accepted")).select(batch_col)
-    rows = (batches.join(accepted, batch_col, "left_semi")
-            .withColumn("source", F.lit(source)).withColumn("ingested_at", F.col(load_time_col)))
+    rows = apply_defaults(batches.join(accepted, batch_col, "left_semi"), RAW_EVENTS,
+                          F.col(load_time_col), source=F.lit(source))
     warehouse.append(conform(rows, schemas.RAW_EVENTS), RAW_EVENTS, schemas.RAW_EVENTS)
     return outcome

@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from .. import config, schemas
 from ..functions import time as tfn
+from .defaults import apply_defaults
 from .tables import Warehouse, conform, empty
 
 
-def apply_port_defaults(ports: DataFrame, load_time: datetime) -> DataFrame:
-    return ports.withColumns({
-        "is_active": F.coalesce(F.col("is_active"), F.lit(True)),
-        "updated_at": F.coalesce(F.col("updated_at"), tfn.ts_lit(load_time)),
-    })
-
-
 def port_violations(ports: DataFrame) -> DataFrame:
     """(port_code, rule) for every broken rule of the dimension."""
     rules = [(f"not_null:{c}", F.col(c).isNull())
@@ -34,7 +28,7 @@ def port_violations(ports: DataFrame) -> DataFrame:
 
 def load_ports(warehouse: Warehouse, ports: DataFrame, load_time: datetime) -> DataFrame:
     """Store the dimension if every row meets its rules; otherwise store nothing."""
-    filled = conform(apply_port_defaults(ports, load_time), schemas.PORTS)
+    filled = conform(apply_defaults(ports, "ports", tfn.ts_lit(load_time)), schemas.PORTS)
     if port_violations(filled).limit(1).count() > 0:
         return empty(ports.sparkSession, schemas.PORTS)
     return warehouse.write(filled, "ports", schema=schemas.PORTS)
