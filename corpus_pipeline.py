@@ -35,20 +35,35 @@ def _with_text(found: DataFrame, docs: DataFrame, text: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language at all: null texts and texts without letters."""
+    """Drop documents in no language at all: null texts and texts without letters.
+
+    Documents without a given language get the one that their text is in.  Equal rows
+    are judged alike and all stay.
+    """
     prototypes = learn(docs.where(~F.coalesce(held_out(), F.lit(False))))
     if not prototypes:  # without labelled documents no text can be given a language
         return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.col("doc_id"), F.col("text"), F.struct(*docs.columns).alias("whole"))
     found = identify(whole, prototypes, carry=("whole",))
-    return found.where(F.col("lang_pred") != UNKNOWN).select("carried.whole.*")
+    kept = found.where(F.col("lang_pred") != UNKNOWN)
+    return kept.select(*[F.coalesce("carried.whole.lang", "lang_pred").alias("lang") if c == "lang"
+                         else F.col(f"carried.whole.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates(docs, shingle_words=4, max_bits=4)
-    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by id and text, so a text of its own stays even if it shares
+    its id with a copy.  Of rows equal in both, one stays.
+    """
+    key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text"))
+    found = stored(near_duplicates(docs.select(key.alias("key"), "text"), shingle_words=4, max_bits=4, id_col="key"), "groups")
+    extra = found.where(F.col("key") != F.col("component_id")).select("key").distinct()
+    repeated = found.groupBy("key").count().where("count > 1").select("key")
+    columns = [F.col(f"whole.`{c}`") for c in docs.columns]
+    whole = docs.select(key.alias("key"), F.struct(*docs.columns).alias("whole")).join(extra, "key", "left_anti")
+    once = whole.join(repeated, "key", "left_semi").groupBy("key").agg(F.min("whole").alias("whole"))
+    return whole.join(repeated, "key", "left_anti").select(*columns).unionByName(once.select(*columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

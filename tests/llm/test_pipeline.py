@@ -51,6 +51,18 @@ def test_one_of_each_group_of_copies_stays(spark, docs):
     assert texts(found) == {i: t for i, t in TEXTS.items() if i not in (2, 4)}
 
 
+def test_rows_are_told_apart_by_id_and_text(spark, documents):
+    rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (3, prose(3)), (3, prose(3)), (4, prose(4)), (4, prose(5))]
+    found = pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted({*rows} - {(2, prose(1))})
+
+
+def test_a_missing_language_is_filled_in(spark, documents):
+    rows = documents([(i, prose(i)) for i in range(40)])
+    unknown = rows.withColumn("lang", F.when(F.col("doc_id") != 7, F.col("lang")))
+    assert {r.lang for r in pipeline.keep_known_languages(spark, unknown, "").collect()} == {"en"}
+
+
 def test_a_passage_stays_where_it_comes_first(spark, docs):
     found = pipeline.drop_repeated_passages(spark, docs.where("doc_id > 5"), "")
     assert found.columns == docs.columns
