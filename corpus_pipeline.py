@@ -62,6 +62,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     repeated = found.groupBy("key").count().where("count > 1").select("key")
     columns = [F.col(f"whole.`{c}`") for c in docs.columns]
     whole = docs.select(key.alias("key"), F.struct(*docs.columns).alias("whole")).join(extra, "key", "left_anti")
+    if repeated.isEmpty():
+        return whole.select(*columns)
     once = whole.join(repeated, "key", "left_semi").groupBy("key").agg(F.min("whole").alias("whole"))
     return whole.join(repeated, "key", "left_anti").select(*columns).unionByName(once.select(*columns))
 
