@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -36,6 +37,11 @@ REMEMBERED_PARTS = 280_000
 #: The bytes since the last emitted token, and the token that ends at each place among them:
 #: -1 for the start of a piece, None where no open way has a cut.
 State = tuple[bytes, tuple[int | None, ...]]
+_BYTES = [bytes((b,)) for b in range(256)]
+#: A rank above all others, for pairs that are never merged.
+NEVER = 1 << 60
+#: The parts at one end of a token, shortest first, and the rank of the merge that ends each.
+Edge = list[tuple[bytes, int]]
 
 
 class Transducer:
@@ -49,7 +55,8 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
+        self.edges: tuple[dict[int, Edge | None], ...] = {}, {}
         self._restart()
 
     def _restart(self) -> None:
@@ -59,25 +66,73 @@ class Transducer:
         self.steps: dict[int, int] = {}
         self.emitted: dict[int, list[int]] = {}
 
-    def merged(self, piece: bytes) -> list[bytes]:
-        """Plain BPE: merge the pair with the lowest rank, the leftmost first, until none is left."""
+    def merged(self, piece: bytes, down_to: int = 1) -> list[bytes]:
+        """Plain BPE: merge the pair with the lowest rank, the leftmost first, until none or `down_to` parts are left."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if rank == 1 << 60:
+        while len(parts) > down_to:
+            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
+            if rank == NEVER:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def edge(self, token: int, side: int) -> Edge | None:
+        """What stands at the left (0) or right (1) end of a token while its bytes are merged.
+
+        Each part comes with the rank of the merge that ends it.  None if the token's
+        merges are not in the order of their ranks.
+        """
+        if token in (known := self.edges[side]):
+            return known[token]
+        whole = self.tokens[token]
+        found: Edge | None = [(whole, NEVER)]
+        if len(whole) > 1:
+            halves = self.merged(whole, down_to=2)
+            inner = [self.ranks.get(half, NEVER) for half in halves]
+            regular = len(halves) == 2 and all(len(h) == 1 or r < token for h, r in zip(halves, inner))
+            found = None
+            if regular and None not in (both := [self.edge(r, side) for r in inner]):
+                found = [*both[side][:-1], (halves[side], token), (whole, NEVER)]
+        known[token] = found
+        return found
+
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the token `right` may stand after `left`, or first if `left` is -1."""
-        if (found := self.neighbours.get((left, right))) is None:
+        if (found := self.neighbours.get(left << 32 | right)) is None:
             if len(self.neighbours) >= REMEMBERED_NEIGHBOURS:
                 self.neighbours.clear()
-            both = [self.tokens[t] for t in (left, right) if t >= 0]
-            found = self.neighbours[left, right] = self.merged(b"".join(both)) == both
+            ends = self.edge(left, 1) if left >= 0 else None, self.edge(right, 0)
+            if None in ends:
+                both = [self.tokens[t] for t in (left, right) if t >= 0]
+                found = self.merged(b"".join(both)) == both
+            else:
+                found = self._stay_apart(*ends)
+            self.neighbours[left << 32 | right] = found
         return found
 
+    def may_join(self, left: int, byte: bytes) -> bool:
+        """Whether a part at the end of a token can be merged with one that begins with `byte`.
+
+        If not, any token may follow, and states need not tell such tokens apart.
+        """
+        end = self.edge(left, 1)
+        return end is None or any(part + byte in self.beginnings for part, _ in end)
+
+    def _stay_apart(self, left: Edge, right: Edge) -> bool:
+        """Whether no merge joins two tokens: none of the parts that meet between them is merged in time."""
+        i = j = now = 0
+        while True:
+            (a, a_ends), (b, b_ends) = left[i], right[j]
+            joined = self.ranks.get(a + b)
+            if joined is not None and (at := max(joined, now)) < a_ends and at <= b_ends:
+                return False
+            if a_ends == b_ends == NEVER:
+                return True
+            if a_ends <= b_ends:  # of equal merges the left one comes first
+                i, now = i + 1, a_ends
+            else:
+                j, now = j + 1, b_ends
+
     def _until(self, ends: tuple[int | None, ...], place: int) -> list[int]:
         """The tokens from the last emitted one to a cut at `place`."""
         out = []
@@ -89,24 +144,31 @@ class Transducer:
     def _step(self, number: int, byte: int) -> int:
         """Build the step from a state by a byte; returns the next state."""
         waiting, ends = self.states[number]
-        waiting += bytes((byte,))
-        cuts, last = {len(waiting)}, None  # places after which a token may still be unfinished
+        waiting += _BYTES[byte]
+        tips, last = [], None  # places after which a token may still be unfinished
         for place, left in enumerate(ends):
             if left is not None and (part := waiting[place:]) in self.beginnings:
-                cuts.add(place)
-                if last is None and part in self.ranks and self.may_follow(left, self.ranks[part]):
-                    last = self.ranks[part]
-        ends = (*ends, last)
-        tips, kept = set(cuts), [None] * len(ends)
+                tips.append(place)
+                if last is None and (rank := self.ranks.get(part)) is not None and self.may_follow(left, rank):
+                    last = rank
+        ends += (last,)
+        kept = [None] * len(ends)
+        for place in tips:
+            kept[place] = ends[place]
+        tips.append(len(waiting))
         while len(tips) > 1:  # follow all ways back to the cut that they share
-            tips.remove(place := max(tips))
+            place = tips.pop()
             kept[place] = ends[place]
-            tips.add(place - len(self.tokens[ends[place]]))
-        shared = tips.pop()
+            if (place := place - len(self.tokens[ends[place]])) not in tips:
+                tips.append(place)
+                tips.sort()
+        shared = tips[0]
         if shared:
             self.emitted[number << 8 | byte] = self._until(ends, shared)
-        if shared in cuts:
-            kept[shared] = ends[shared]
+            if shared == len(waiting):
+                kept[shared] = last
+        if shared == len(waiting) - 1 and kept[shared] >= 0 and not self.may_join(kept[shared], waiting[-1:]):
+            kept[shared] = -1
         state = waiting[shared:], tuple(kept[shared:])
         if (following := self.numbers.get(state)) is None:
             following = self.numbers[state] = len(self.states)
@@ -140,29 +202,33 @@ def text_encoder(data: bytes) -> Callable[[str], bytes]:
 def build_text_encoder(data: bytes) -> Callable[[str], bytes]:
     """Encoder of whole texts to ids as 32-bit numbers; parts met before are looked up."""
     transducer = Transducer(read_ranks(data))
-    known: dict[str, bytes] = {}
-    older: dict[str, bytes] = {}
 
-    def ids_of(piece: str) -> bytes:
-        ids = known.get(piece) or older.get(piece)
-        return ids or np.array(transducer.encode(piece.encode()), "<i4").tobytes()
+    class Known(dict):
+        """Ids of parts and their pieces; those it lacks are encoded when they are looked up."""
+
+        older: dict[str, bytes] = {}
+
+        def ids_of(self, piece: str) -> bytes:
+            if (ids := self.get(piece) or self.older.get(piece)) is None:
+                ids = array("i", transducer.encode(piece.encode())).tobytes()
+            self[piece] = ids
+            return ids
+
+        def __missing__(self, part: str) -> bytes:
+            if part in self.older or part.isspace() or len(pieces := _PIECES.findall(part)) < 2:
+                return self.ids_of(part)
+            self[part] = ids = b"".join(map(self.ids_of, pieces))
+            return ids
 
-    def learn(part: str) -> None:
-        if part not in older and not part.isspace() and len(pieces := _PIECES.findall(part)) > 1:
-            for piece in pieces:
-                known[piece] = ids_of(piece)
-            known[part] = b"".join(map(known.__getitem__, pieces))
-        else:
-            known[part] = ids_of(part)
+    known = Known()
 
     def encode(text: str) -> bytes:
-        nonlocal known, older
+        nonlocal known
         parts = _PARTS.findall(text)
-        if len(known) + len(parts) > REMEMBERED_PARTS:
-            known, older = {}, known
-        for part in parts:
-            if part not in known:
-                learn(part)
+        if len(known) > REMEMBERED_PARTS:
+            known, older = Known(), known
+            older.older = {}
+            known.older = older
         return b"".join(map(known.__getitem__, parts))
 
     return encode
