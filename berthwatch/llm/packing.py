@@ -5,9 +5,10 @@ are no more lengths than tokens in a sequence.  The driver therefore works on
 that histogram: it looks for ways to fill a sequence (patterns) and for how
 often to use each.  This is a linear program with one variable per pattern, far
 too many to list, so patterns are made as they are needed.  Each length has a
-price; a knapsack finds the dearest pattern, the pattern is used, and the prices
-of its lengths fall by a factor.  What the whole-numbered uses leave over is
-packed by best fit.  The pieces then look up their places by length and number.
+price, a knapsack over all lengths finds the dearest patterns, and the prices
+change by factors from round to round.  The average of the rounds is rounded
+down, and what it leaves over is packed by best fit.  The pieces then look up
+their places by length and number.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ from .numbering import numbered
 from .storage import stored
 from .vocabulary import shared_file, word_encoder
 
-#: Lengths considered for one pattern.
-LENGTHS_PER_PATTERN = 40
-#: How fast the price of a length falls as its pieces are packed.
-LEARNING_RATE = 1.0
+#: Times that the program's patterns are priced anew.
+ROUNDS = 60
+#: How fast the price of a length rises when it falls behind.
+LEARNING_RATE = 0.02
+#: Patterns are used if their price is within this share of the dearest one's.
+TOLERANCE = 0.02
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int,
@@ -113,75 +116,103 @@ def place_table(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
 
 
 def plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
-    """Patterns (lists of lengths) and how often to use each; together they hold all pieces."""
-    rng = np.random.default_rng(17)
+    """Patterns (lists of lengths) and how often to use each; together they hold all pieces.
+
+    The program's solution is rounded down and the rest packed by best fit.  Where
+    best fit alone needs fewer sequences, its patterns are returned.
+    """
     left = counts.astype(np.int64).copy()
-    patterns: list[tuple[list[int], int]] = []
-    if left[capacity]:
-        patterns.append(([capacity], int(left[capacity])))
-        left[capacity] = 0
-    total = np.maximum(left, 1)
-    while left.sum() > 2 * np.count_nonzero(left) + 200:
-        lengths = np.flatnonzero(left)
-        packed = 1 - left[lengths] / total[lengths]
-        weight = np.exp(-LEARNING_RATE * packed)
-        chance = weight * left[lengths]
-        some = lengths if len(lengths) <= LENGTHS_PER_PATTERN else rng.choice(
-            lengths, LENGTHS_PER_PATTERN, replace=False, p=chance / chance.sum())
-        # Long pieces cost a little more for their length, so that short ones are left to fill the gaps.
-        worth = some / capacity * np.exp(-LEARNING_RATE * (1 - left[some] / total[some]))
-        price = some * (1 + 0.2 * worth)
-        pattern = dearest_pattern(some, price, left[some], capacity)
+    rounded = []
+    for pattern, times in fractional_plan(left, capacity):
         own, each = np.unique(pattern, return_counts=True)
-        times = int((left[own] // each).min())
-        left[own] -= each * times
-        patterns.append((pattern, times))
-    return patterns + [(p, 1) for p in best_fit(np.repeat(np.arange(capacity + 1), left), capacity)]
-
-
-def dearest_pattern(lengths: np.ndarray, price: np.ndarray, most: np.ndarray, capacity: int) -> list[int]:
-    """The multiset of lengths with the highest total price that fits, by dynamic programming."""
-    items = []
-    for length, value, n in zip(lengths.tolist(), price.tolist(), most.tolist()):
-        copies, n = 1, min(n, capacity // length)
-        while n > 0:  # 1, 2, 4, ... copies at once make up any number
-            copies = min(copies, n)
-            items.append((length, copies, value))
-            n -= copies
-            copies *= 2
+        times = min(int(times), int((left[own] // each).min()))
+        if times:
+            left[own] -= each * times
+            rounded.append((pattern, times))
+    return min(rounded + best_fit(left, capacity), best_fit(counts, capacity), key=lambda found: sum(t for _, t in found))
+
+
+def fractional_plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], float]]:
+    """Patterns and their uses in the solved program, most used first; no length is packed too often.
+
+    Each round may pack an equal share of every length, and what earlier rounds left.
+    It finds the dearest pattern that holds each length and uses these patterns, the
+    dearest first, as far as the shares go.  Lengths that fall behind become dearer by
+    a factor, so later rounds prefer patterns that hold them.
+    """
+    lengths = np.flatnonzero(counts)
+    price = lengths / capacity
+    share = counts / ROUNDS
+    open_ = np.zeros(capacity + 1)
+    uses: dict[tuple[int, ...], float] = {}
+    for _ in range(ROUNDS if len(lengths) else 0):
+        open_ += share
+        best, filling = dearest_fillings(lengths, price, capacity)
+        value = price + best[capacity - lengths]
+        for at in np.argsort(-value, kind="stable").tolist():
+            if value[at] < (1 - TOLERANCE) * best[capacity]:
+                break
+            pattern, room = [int(lengths[at])], capacity - int(lengths[at])
+            while filling[room] and open_[pattern[-1]] > 0:
+                pattern.append(int(filling[room]))
+                room -= pattern[-1]
+            times = min(open_[own] / pattern.count(own) for own in set(pattern))
+            if times > 0:
+                for own in pattern:
+                    open_[own] -= times
+                open_[np.abs(open_) < 1e-9 * counts] = 0
+                key = tuple(sorted(pattern, reverse=True))
+                uses[key] = uses.get(key, 0) + times
+        price = price * np.exp(LEARNING_RATE * np.minimum(open_[lengths] / share[lengths], 4))
+    return sorted(((list(p), t) for p, t in uses.items()), key=lambda use: (-use[1], use[0]))
+
+
+def dearest_fillings(lengths: np.ndarray, price: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The highest total price that fits each room up to `capacity`, and a length to put there first; 0 for none."""
     best = np.zeros(capacity + 1)
-    taken = np.zeros((len(items), capacity + 1), bool)
-    for row, (length, copies, value) in enumerate(items):
-        size = length * copies
-        with_it = best[:-size] + value * copies
-        np.greater(with_it, best[size:], out=taken[row, size:])
-        np.maximum(best[size:], with_it, out=best[size:])
-    pattern, room = [], capacity
-    for row in range(len(items) - 1, -1, -1):
-        if taken[row, room]:
-            length, copies, _ = items[row]
-            pattern += [length] * copies
-            room -= length * copies
-    return pattern
-
-
-def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Longest first, each into the fullest sequence that has room for it."""
-    room: dict[int, list[list[int]]] = {}
+    first = np.zeros(capacity + 1, np.int64)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
+    for room in range(1, capacity + 1):
+        best[room], first[room] = best[room - 1], first[room - 1]
+        if n := fitting[room]:
+            values = best[room - lengths[:n]] + price[:n]
+            if values[at := values.argmax()] > best[room]:
+                best[room], first[room] = values[at], lengths[at]
+    return best, first
+
+
+def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Longest first, each into the fullest sequence that has room for it.
+
+    Sequences with equal contents are handled together, so the work depends on the
+    number of lengths and not on the number of pieces.
+    """
+    groups: dict[int, list[tuple[list[int], int]]] = {capacity: []}  # by free room
     rooms = 0  # bit r is set while some sequence has room for exactly r tokens
-    out: list[list[int]] = []
-    for length in lengths[::-1].tolist():
-        fits = rooms >> length
-        if fits:
-            free = length + (fits & -fits).bit_length() - 1
-            sequence = room[free].pop()
-            if not room[free]:
-                rooms &= ~(1 << free)
+    full: list[tuple[list[int], int]] = []
+
+    def put(pattern: list[int], times: int, free: int) -> None:
+        nonlocal rooms
+        if free:
+            groups.setdefault(free, []).append((pattern, times))
+            rooms |= 1 << free
         else:
-            free, sequence = capacity, []
-            out.append(sequence)
-        sequence.append(length)
-        if free > length:
-            room.setdefault(free - length, []).append(sequence)
-            rooms |= 1 << (free - length)
-    return out
+            full.append((pattern, times))
+
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        while left:
+            if fits := rooms >> length:
+                free = length + (fits & -fits).bit_length() - 1
+                pattern, times = groups[free].pop()
+                if not groups[free]:
+                    rooms &= ~(1 << free)
+            else:
+                free, pattern, times = capacity, [], left
+            each = min(free // length, left)  # a sequence takes pieces until it has no room for another
+            filled = min(times, left // each)
+            if pattern and times > filled:
+                put(pattern, times - filled, free)
+            put(pattern + [length] * each, filled, free - each * length)
+            left -= filled * each
+    return full + [group for own in groups.values() for group in own]
