@@ -148,7 +148,8 @@ def _pair_again(change: Change, fresh: DataFrame, as_of: datetime, strict: bool,
     """
     touched = fresh.select(*stays.VISIT_KEYS).distinct()
     keys = list(stays.VISIT_KEYS)
-    rebuilt = stays.build_stays(change.read(STAGED).join(touched, keys, "left_semi"), as_of)
+    staged = change.read(STAGED)
+    rebuilt = stays.build_stays(staged.join(touched, keys, "left_semi"), as_of, within=staged)
     before = change.read(STAYS).join(touched, keys, "left_semi")
     joined = rebuilt.alias("new").join(before.alias("old"), F.col("new.arrival_event_id") == F.col("old.arrival_event_id"), "left")
     stored = F.col("old.arrival_event_id").isNotNull()
