@@ -44,3 +44,15 @@ def test_large_groups_are_numbered_as_small_ones(spark, monkeypatch):
     monkeypatch.setattr(stays, "large_groups", lambda *_: large)
     assert sorted(stays.build_stays(staged, AS_OF).collect()) == whole
     assert len(whole) == 40 and sum(r.departed_at is None for r in whole) == 2
+
+
+def test_only_repeated_ids_are_shuffled_whole(spark):
+    again = [raw_row("a1", START, ingested_at=START + dt.timedelta(days=1), berth_id=9)]
+    raw = events(spark).unionByName(spark.createDataFrame(again, schemas.RAW_EVENTS))
+    kept = staging.one_copy_each(raw, "event_id", "ingested_at")
+    once = plan(kept).split("SortAggregate")[0]
+    assert "LeftAnti" in once and "Exchange hashpartitioning" not in once
+    rows = sorted(kept.collect(), key=lambda r: r.event_id)
+    assert rows == sorted(staging.one_copy_each(raw, "event_id", "ingested_at", most_repeated=0).collect(),
+                          key=lambda r: r.event_id)
+    assert [r.berth_id for r in rows] == [1] * 10
