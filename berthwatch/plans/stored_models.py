@@ -44,6 +44,21 @@ def store_models(store: TableStore, model: CongestionModel, strict: bool = False
     return change.commit(as_of=model.as_of.isoformat())
 
 
+def build_models(store: TableStore, raw: DataFrame, ports: DataFrame, as_of: datetime, tz: str = config.LOCAL_TZ,
+                 tables: Iterable[str] = ("staged", "stays", "scores")) -> dict:
+    """Build models in full, each straight into the store and from the ones before it; one commit."""
+    as_of = tfn.as_utc(as_of)
+    change = store.change()
+    steps = {"staged": (STAGED, lambda: staging.stage_events(raw, as_of, tz)),
+             "stays": (STAYS, lambda: stays.build_stays(change.read(STAGED), as_of)),
+             "scores": (SCORES, lambda: scoring.congestion_scores(change.read(STAGED), change.read(STAYS), ports, as_of))}
+    for name in tables:
+        table, rows = steps[name]
+        change.replace(table, rows())
+    change.stamp(STAGED, staged_at=as_of)
+    return change.commit(as_of=as_of.isoformat())
+
+
 def last_run(record: dict) -> datetime | None:
     """Run time of the change that a commit record stems from."""
     return datetime.fromisoformat(record["notes"]["as_of"]) if "as_of" in record["notes"] else None
@@ -149,7 +164,7 @@ def _pair_again(change: Change, fresh: DataFrame, as_of: datetime, strict: bool,
     touched = fresh.select(*stays.VISIT_KEYS).distinct()
     keys = list(stays.VISIT_KEYS)
     staged = change.read(STAGED)
-    rebuilt = stays.build_stays(staged.join(touched, keys, "left_semi"), as_of, within=staged)
+    rebuilt = stays.build_stays(stays.pairing_columns(staged).join(touched, keys, "left_semi"), as_of, within=staged)
     before = change.read(STAYS).join(touched, keys, "left_semi")
     joined = rebuilt.alias("new").join(before.alias("old"), F.col("new.arrival_event_id") == F.col("old.arrival_event_id"), "left")
     stored = F.col("old.arrival_event_id").isNotNull()

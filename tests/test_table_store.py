@@ -69,6 +69,16 @@ def test_a_refresh_equals_a_full_build(spark, data_root, store, scale):
     assert stored_models.refresh(store, raw, all_ports, end).isEmpty()
 
 
+def test_models_are_built_straight_into_the_store(spark, store, ports):
+    raw = events(spark, ("a", 0, START, {}), ("b", 1, START, {"event_type": "DEPARTURE"}), ("c", 30, START, {"imo_number": "IMO3"}))
+    model = CongestionModel(spark, raw, ports, NOW)
+    stored_models.build_models(store, raw, ports, NOW)
+    for table, rows in ((stored_models.STAGED, model.staged), (stored_models.STAYS, model.stays), (stored_models.SCORES, model.scores)):
+        assert same_rows(rows, store.read(table)) and not rows.isEmpty()
+    assert stored_models.refresh(store, raw, ports, NOW).isEmpty()
+    assert store.names_in(store.root) == ["_commits", "_work", "scores", "staged_events", "stays"]
+
+
 def test_only_days_with_a_change_are_written(spark, store, ports):
     old = [("a", 0, START, {}), ("b", 1, START, {"imo_number": "IMO2", "port_code": "BBB"}), ("c", 30, START, {"imo_number": "IMO3"})]
     stored_models.store_models(store, CongestionModel(spark, events(spark, *old), ports, NOW))
