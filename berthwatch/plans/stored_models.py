@@ -54,7 +54,7 @@ def build_models(store: TableStore, raw: DataFrame, ports: DataFrame, as_of: dat
              "scores": (SCORES, lambda: scoring.congestion_scores(change.read(STAGED), change.read(STAYS), ports, as_of))}
     for name in tables:
         table, rows = steps[name]
-        change.replace(table, rows())
+        change.replace(table, rows(), scanned=name == "staged")
     change.stamp(STAGED, staged_at=as_of)
     return change.commit(as_of=as_of.isoformat())
 
@@ -151,7 +151,7 @@ def _stage_new(change: Change, loaded: DataFrame, as_of: datetime, tz: str, stri
     staged = staging.stamp(staging.stage_candidates(loaded, tz), as_of).select(*schemas.STAGED_EVENTS.fieldNames())
     fresh = change.keep(staged.join(change.read(STAGED).select("event_id"), "event_id", "left_anti")
                         .select(*staged.columns), "fresh-events")
-    change.append(STAGED, fresh, strict)
+    change.append(STAGED, fresh, strict, scanned=True)
     return fresh
 
 

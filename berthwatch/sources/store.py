@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import conform, empty
+from .tables import CODEC, conform, empty, gathered
 
 PART = "part"
 #: Folders of one part after which they are written anew as one.
@@ -145,16 +145,20 @@ class Change:
         """Write an intermediate result, so that it is computed once, and read it back."""
         self._writes += 1
         path = f"{self.store.root}/_work/{self.run}-{self._writes}-{label}"
-        rows.write.parquet(path)
+        rows.write.option("compression", CODEC).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def _write(self, table: StoredTable, rows: DataFrame, strict: bool) -> dict[str, str]:
-        """Write rows to a new folder; returns the folder of each part."""
+    def _write(self, table: StoredTable, rows: DataFrame, strict: bool, scanned: bool = False) -> dict[str, str]:
+        """Write rows to a new folder; returns the folder of each part.
+
+        `scanned` rows are cheap to read twice, and are shuffled only if their files would be small.
+        """
         self._writes += 1
         folder = f"run={self.run}-{self._writes}"
         path = f"{self.store.root}/{table.name}/{folder}"
-        dated = conform(rows, table.schema).withColumn(PART, table.part_of_row())
-        dated.drop(*table.stamped).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        dated = conform(rows, table.schema).withColumn(PART, table.part_of_row()).drop(*table.stamped)
+        dealt = gathered(dated, PART) if scanned else dated.hint("rebalance", PART)
+        dealt.write.option("compression", CODEC).partitionBy(PART).parquet(path)
         if strict and table.violations is not None:
             written = conform(dated.sparkSession.read.schema(table.schema).parquet(path).withColumns(
                 {c: F.lit(0).cast("timestamp") for c in table.stamped}), table.schema)
@@ -170,19 +174,20 @@ class Change:
         """Give every row of a table the same value in its stamped columns."""
         self._entry(table)["stamps"] |= {c: str(v) for c, v in stamps.items()}
 
-    def append(self, table: StoredTable, rows: DataFrame, strict: bool = False) -> None:
+    def append(self, table: StoredTable, rows: DataFrame, strict: bool = False, scanned: bool = False) -> None:
         """Add rows; their parts keep their present folders unless these have become many."""
         parts = self._entry(table)["parts"]
-        for part, folder in self._write(table, rows, strict).items():
+        for part, folder in self._write(table, rows, strict, scanned).items():
             parts.setdefault(part, []).append(folder)
         crowded = [part for part, folders in parts.items() if len(folders) > MOST_FOLDERS]
         if crowded:
             self.replace(table, self.read(table, with_part=True).where(F.col(PART).isin(crowded)), crowded)
 
-    def replace(self, table: StoredTable, rows: DataFrame, only: Iterable[str] | None = None, strict: bool = False) -> None:
+    def replace(self, table: StoredTable, rows: DataFrame, only: Iterable[str] | None = None, strict: bool = False,
+                scanned: bool = False) -> None:
         """Put rows in place of the parts in `only`, or of the whole table."""
         parts = self._entry(table)["parts"]
-        written = self._write(table, rows, strict)
+        written = self._write(table, rows, strict, scanned)
         for part in list(parts) if only is None else only:
             parts.pop(part, None)
         parts |= {part: [folder] for part, folder in written.items()}
@@ -201,7 +206,7 @@ class Change:
             kept = stored.where(F.col(PART).isin(old)).drop(PART).join(rows.select(*keys), keys, "left_anti")
             self.replace(table, kept.unionByName(rows.where(own.isin(old)).select(*kept.columns)), old, strict)
         rest = rows.where(~own.isin(old)) if old else rows
-        self.append(table, rest, strict)
+        self.append(table, rest, strict, scanned=True)
 
     def commit(self, **notes) -> dict:
         """Make everything written the current state of all tables, with notes about the change."""

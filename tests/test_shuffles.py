@@ -6,6 +6,7 @@ from io import StringIO
 
 from berthwatch import schemas
 from berthwatch.operators import ranking, staging, stays
+from berthwatch.sources.tables import gathered
 from tests.test_edge_cases import UTC, raw_row
 
 START = dt.datetime(2024, 1, 10, 8)
@@ -56,3 +57,10 @@ def test_only_repeated_ids_are_shuffled_whole(spark):
     assert rows == sorted(staging.one_copy_each(raw, "event_id", "ingested_at", most_repeated=0).collect(),
                           key=lambda r: r.event_id)
     assert [r.berth_id for r in rows] == [1] * 10
+
+
+def test_large_tables_are_dated_without_a_shuffle(spark):
+    staged = staging.stage_events(events(spark, 40), AS_OF).localCheckpoint()
+    assert "Exchange" not in plan(gathered(staged, "event_date", least_rows=1))
+    assert "REBALANCE" in plan(gathered(staged, "event_date", least_rows=1000))
+    assert gathered(staged, "event_date", least_rows=1).count() == staged.count()
