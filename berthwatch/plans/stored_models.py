@@ -149,8 +149,7 @@ def apply_events(change: Change, loaded: DataFrame, ports: DataFrame, as_of: dat
 def _stage_new(change: Change, loaded: DataFrame, as_of: datetime, tz: str, strict: bool) -> DataFrame:
     """Add the events that are not stored yet; those that are keep their stored copy."""
     staged = staging.stamp(staging.stage_candidates(loaded, tz), as_of).select(*schemas.STAGED_EVENTS.fieldNames())
-    fresh = change.keep(staged.join(change.read(STAGED).select("event_id"), "event_id", "left_anti")
-                        .select(*staged.columns), "fresh-events")
+    fresh = change.keep(change.without(staged, change.read(STAGED), ["event_id"]), "fresh-events")
     change.append(STAGED, fresh, strict, scanned=True)
     return fresh
 

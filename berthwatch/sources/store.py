@@ -30,6 +30,8 @@ from .tables import CODEC, conform, empty, gathered
 PART = "part"
 #: Folders of one part after which they are written anew as one.
 MOST_FOLDERS = 8
+#: Keys that two tables share up to which their 64-bit hashes are sent to every executor.
+MOST_SHARED = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -148,6 +150,24 @@ class Change:
         rows.write.option("compression", CODEC).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def without(self, rows: DataFrame, other: DataFrame, keys: list[str], shared: DataFrame | None = None,
+                most_shared: int = MOST_SHARED) -> DataFrame:
+        """Rows whose key `other` does not hold.
+
+        Keys are compared by their hashes first, and only rows whose hash occurs on both
+        sides are shuffled whole.  `shared` holds these hashes, if they are known already.
+        Both tables are read several times, so they should be scans or cheap to compute.
+        """
+        hashed, others = (df.withColumn("_hash", F.xxhash64(*keys)) for df in (rows, other.select(*keys)))
+        if shared is None:
+            shared = self.keep(hashed.select("_hash").join(others.select("_hash"), "_hash", "left_semi").distinct(), "shared-keys")
+        if shared.count() > most_shared:
+            return rows.join(other.select(*keys), keys, "left_anti").select(*rows.columns)
+        shared = F.broadcast(shared)
+        alone = hashed.join(shared, "_hash", "left_anti").select(*rows.columns)
+        met = hashed.join(shared, "_hash", "left_semi").join(others.join(shared, "_hash", "left_semi"), keys, "left_anti")
+        return alone.unionByName(met.select(*rows.columns))
+
     def _write(self, table: StoredTable, rows: DataFrame, strict: bool, scanned: bool = False) -> dict[str, str]:
         """Write rows to a new folder; returns the folder of each part.
 
@@ -199,12 +219,14 @@ class Change:
         that hold a replaced row are written anew; the rest of `rows` is appended.
         """
         stored = self.read(table, with_part=True)
-        replaced = stored.join(rows.select(*keys).distinct(), keys, "left_semi")
-        old = [r[0] for r in replaced.select(PART).distinct().collect()]
+        found = self.keep(stored.select(F.xxhash64(*keys).alias("_hash"), PART)
+                          .join(rows.select(F.xxhash64(*keys).alias("_hash")), "_hash", "left_semi").distinct(), "replaced")
+        old = [r[0] for r in found.select(PART).distinct().collect()]
         own = table.part_of_row()
         if old:
-            kept = stored.where(F.col(PART).isin(old)).drop(PART).join(rows.select(*keys), keys, "left_anti")
-            self.replace(table, kept.unionByName(rows.where(own.isin(old)).select(*kept.columns)), old, strict)
+            kept = self.without(stored.where(F.col(PART).isin(old)).drop(PART), rows, keys, found.select("_hash").distinct())
+            self.replace(table, kept.unionByName(rows.where(own.isin(old)).select(*kept.columns)), old, strict,
+                         scanned=found.count() <= MOST_SHARED)
         rest = rows.where(~own.isin(old)) if old else rows
         self.append(table, rest, strict, scanned=True)
 

@@ -16,6 +16,7 @@ from berthwatch.sources.store import BrokenRules, ConcurrentChange, TableStore
 from berthwatch.sources.tables import scan_table
 
 from .test_edge_cases import raw_row
+from .test_shuffles import plan
 
 UTC = dt.timezone.utc
 HOUR = dt.timedelta(hours=1)
@@ -176,3 +177,20 @@ print(json.dumps([r.port_code for r in dashboard.current_scores(model.scores_by_
     done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300, check=True)
     vessels, codes = map(json.loads, done.stdout.strip().splitlines()[-2:])
     assert len(vessels) == 1 and sorted(codes) == ["AAA", "BBB"]
+
+
+def test_keys_are_looked_up_without_moving_whole_rows(spark, store):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
+    try:
+        rows = spark.createDataFrame([(None, 0), *((str(i % 20), i) for i in range(30))], "key string, value int").localCheckpoint()
+        other = spark.createDataFrame([(None,), *((str(i),) for i in range(15, 40))], "key string").localCheckpoint()
+        change = store.change()
+        left = change.without(rows, other, ["key"])
+        once, again = plan(left).split("SortMergeJoin")
+        assert "hashpartitioning" not in once and again.count("LeftSemi") == 2
+        expected = [(None, 0), *((str(i % 20), i) for i in range(30) if i % 20 < 15)]
+        for found in (left, change.without(rows, other, ["key"], most_shared=0)):
+            assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
