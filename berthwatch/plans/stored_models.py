@@ -28,8 +28,8 @@ def _table(name: str, part, **options) -> StoredTable:
 
 
 STAGED = _table("staged_events", lambda: F.col("event_date"), stamped=("staged_at",))
-STAYS = _table("stays", lambda: tfn.utc_date(F.col("arrived_at")))
-SCORES = _table("scores", lambda: tfn.utc_date(F.col("score_hour")))
+STAYS = _table("stays", lambda: tfn.utc_date(F.col("arrived_at")), derived=lambda: {"turnaround_id": stays.stay_id()})
+SCORES = _table("scores", lambda: tfn.utc_date(F.col("score_hour")), derived=lambda: {"score_id": scoring.score_id()})
 RAW = StoredTable("raw_events", schemas.RAW_EVENTS, lambda: tfn.utc_date(F.col("ingested_at")))
 LATE = StoredTable("late_events", T.StructType([*schemas.RAW_EVENTS.fields, T.StructField("found_at", T.TimestampType())]),
                    lambda: tfn.utc_date(F.col("found_at")))

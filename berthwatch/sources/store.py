@@ -39,14 +39,16 @@ class StoredTable:
     """A table's name, columns and the part that each row belongs to.
 
     Columns in `stamped` hold the same value in every row.  It is kept in the commit
-    record and filled in on reading, so a new stamp rewrites no row.  `violations`
-    lists the rules that given rows break; a write of such rows can be refused.
+    record and filled in on reading, so a new stamp rewrites no row.  Columns in
+    `derived` follow from the others; they are computed on reading and never stored.
+    `violations` lists the rules that given rows break; a write of such rows can be refused.
     """
 
     name: str
     schema: T.StructType
     part: Callable[[], Column]
     stamped: tuple[str, ...] = ()
+    derived: Callable[[], dict[str, Column]] = field(default=dict, compare=False)
     violations: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
 
     def part_of_row(self) -> Column:
@@ -119,7 +121,7 @@ class TableStore:
         else:
             rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}").parquet(*folders)
         stamps = {c: F.lit(entry["stamps"].get(c)).cast(table.schema[c].dataType) for c in table.stamped}
-        return rows.withColumns(stamps).select(*table.schema.fieldNames(), *[PART] * with_part)
+        return rows.withColumns(stamps | table.derived()).select(*table.schema.fieldNames(), *[PART] * with_part)
 
     def change(self) -> "Change":
         return Change(self)
@@ -176,12 +178,12 @@ class Change:
         self._writes += 1
         folder = f"run={self.run}-{self._writes}"
         path = f"{self.store.root}/{table.name}/{folder}"
-        dated = conform(rows, table.schema).withColumn(PART, table.part_of_row()).drop(*table.stamped)
+        dated = conform(rows, table.schema).withColumn(PART, table.part_of_row()).drop(*table.stamped, *table.derived())
         dealt = gathered(dated, PART) if scanned else dated.hint("rebalance", PART)
         dealt.write.option("compression", CODEC).partitionBy(PART).parquet(path)
         if strict and table.violations is not None:
             written = conform(dated.sparkSession.read.schema(table.schema).parquet(path).withColumns(
-                {c: F.lit(0).cast("timestamp") for c in table.stamped}), table.schema)
+                {c: F.lit(0).cast("timestamp") for c in table.stamped} | table.derived()), table.schema)
             broken = table.violations(written).take(3)
             if broken:
                 raise BrokenRules(f"{table.name} is left as it was: {', '.join(map(str, broken))}")

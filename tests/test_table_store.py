@@ -194,3 +194,10 @@ def test_keys_are_looked_up_without_moving_whole_rows(spark, store):
             assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_ids_that_follow_from_other_columns_are_not_stored(spark, store, ports):
+    stored_models.build_models(store, events(spark, ("a", 0, START, {})), ports, NOW)
+    for table, column in ((stored_models.STAYS, "turnaround_id"), (stored_models.SCORES, "score_id")):
+        assert column not in spark.read.parquet(f"{store.root}/{table.name}/*").columns
+        assert store.read(table).where(F.col(column).isNull()).isEmpty()
